@@ -7,6 +7,8 @@ so every executor can read them back and a lost executor loses nothing.
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import time
 import uuid
@@ -40,3 +42,26 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{shared_dir(spark)}/crecer-runs/{job}-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers.
+
+    Jobs that run Python in tasks (the workbook reader) need the package on
+    every executor; this zips it once per application and adds it with
+    ``addPyFile``, as ``--py-files`` would.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="crecer-pyfiles-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "crecer"), "zip",
+        root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir),
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,7 +80,7 @@ class SnapshotStore:
             if head is None:
                 return None
             snapshot = head[1]
-        return Tables(self.spark, f"{self.root}/{snapshot}", suffix="")
+        return Tables(self.spark, f"{self.root}/{snapshot}", suffix="", typed=True)
 
     def new_snapshot_dir(self) -> str:
         """Name of a folder for a snapshot about to be written."""
@@ -87,6 +88,17 @@ class SnapshotStore:
         seq = 1 if head is None else head[0] + 1
         return f"snapshot-{seq:08d}-{uuid.uuid4().hex[:8]}"
 
+    def write_all(self, snapshot: str, frames: dict[str, DataFrame], threads: int = 8) -> None:
+        """Write several tables of one snapshot as concurrent Spark jobs.
+
+        The small dimension writes would otherwise run one after another,
+        each leaving most of the cluster idle.
+        """
+        with ThreadPoolExecutor(max_workers=max(1, min(threads, len(frames)))) as pool:
+            futures = [pool.submit(self.write, snapshot, n, df) for n, df in frames.items()]
+            for f in futures:
+                f.result()
+
     def write(self, snapshot: str, name: str, df: DataFrame) -> None:
         df.write.mode("errorifexists").parquet(f"{self.root}/{snapshot}/{name}")
 
@@ -109,17 +121,21 @@ class SnapshotStore:
         label: str,
         file_seqs: list[int],
         extra: dict[str, DataFrame] | None = None,
+        after_write=None,
     ) -> str:
         """Write all tables of a new snapshot, then commit it.
 
         ``frames`` must hold the eight snowflake tables; ``extra`` holds side
         tables (rejects, counts) written into the same snapshot folder.
+        ``after_write(snapshot)`` runs once every table is written and before
+        the commit, to derive more tables from the written ones.
         """
         missing = [n for n in config.SNOWFLAKE_TABLES if n not in frames]
         if missing:
             raise ValueError(f"snapshot lacks tables: {missing}")
         snapshot = self.new_snapshot_dir()
-        for name, df in {**frames, **(extra or {})}.items():
-            self.write(snapshot, name, df)
+        self.write_all(snapshot, {**frames, **(extra or {})})
+        if after_write is not None:
+            after_write(snapshot)
         self.commit(snapshot, label, file_seqs)
         return snapshot

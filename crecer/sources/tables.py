@@ -37,16 +37,21 @@ def conform(df: DataFrame, schema: StructType, renames: dict[str, str] | None =
 class Tables:
     """Named Parquet tables under one folder."""
 
-    def __init__(self, spark: SparkSession, root: str, suffix: str = ".parquet"):
+    def __init__(self, spark: SparkSession, root: str, suffix: str = ".parquet", typed: bool = False):
+        """``typed``: the snowflake tables were written in the canonical
+        schemas, so reads skip schema inference."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.suffix = suffix
+        self.typed = typed
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}{self.suffix}"
 
     def read(self, name: str) -> DataFrame:
-        """The table as stored (S4: schema from the files)."""
+        """The table as stored, with the schema its files carry."""
+        if self.typed and name in schemas.STORED:
+            return self.spark.read.schema(schemas.STORED[name]).parquet(self.path(name))
         return self.spark.read.parquet(self.path(name))
 
     def stored(self, name: str) -> DataFrame:
