@@ -34,6 +34,20 @@ def conform(df: DataFrame, schema: StructType, renames: dict[str, str] | None =
     return df.select(*cols)
 
 
+def declared_view(name: str, df: DataFrame) -> DataFrame:
+    """A stored snowflake table as the cohort report declares it.
+
+    Renamed fields are read from the loader's names; a declared field with no
+    source (the level symbol) is null.
+    """
+    renames = {
+        field: source
+        for (table, field), source in schemas.REPORT_RENAMES.items()
+        if table == name
+    }
+    return conform(df, schemas.REPORT_FIELDS[name], renames)
+
+
 class Tables:
     """Named Parquet tables under one folder."""
 
@@ -59,17 +73,8 @@ class Tables:
         return conform(self.read(name), schemas.STORED[name])
 
     def declared(self, name: str) -> DataFrame:
-        """A snowflake table as the cohort report declares it (S3).
-
-        Renamed fields are read from the loader's names; a declared field with
-        no source is null.
-        """
-        renames = {
-            field: source
-            for (table, field), source in schemas.REPORT_RENAMES.items()
-            if table == name
-        }
-        return conform(self.read(name), schemas.REPORT_FIELDS[name], renames)
+        """A snowflake table as the cohort report declares it."""
+        return declared_view(name, self.read(name))
 
     def raw_visits(self) -> DataFrame:
         """Landed visit rows: lineage plus the 24 required columns as text."""
