@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The characters the edge-space pattern matches: ASCII white space plus every
+# Unicode space, line and paragraph separator (categories Zs, Zl, Zp).
+EDGE_SPACE_CHARS = " \t\n\x0b\x0c\r" + "".join(
+    ch for ch in map(chr, range(0x80, 0x10000)) if unicodedata.category(ch) in ("Zs", "Zl", "Zp")
+)
+
+
+def trim_spaces(c: Column | str) -> Column:
+    """Remove leading and trailing white space, Unicode spaces included."""
+    return F.trim(_col(c), F.lit(EDGE_SPACE_CHARS))
+
+
 def normalize_text(c: Column | str) -> Column:
     """Trim, upper-case, blank out missing values and delete punctuation.
 
@@ -21,7 +35,7 @@ def normalize_text(c: Column | str) -> Column:
     null.
     """
     text = F.coalesce(_col(c), F.lit("NAN"))
-    text = F.upper(F.regexp_replace(text, config.EDGE_SPACE_PATTERN, ""))
+    text = F.upper(trim_spaces(text))
     text = F.when(text == F.lit("NAN"), F.lit("")).otherwise(text)
     return F.regexp_replace(text, config.PUNCTUATION_PATTERN, "")
 

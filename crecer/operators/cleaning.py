@@ -166,13 +166,18 @@ def only_ok_files(raw: DataFrame, status: DataFrame) -> DataFrame:
     return raw.join(F.broadcast(ok), config.FILE_SEQ, "left_semi")
 
 
-def clean_visits(raw: DataFrame, status: DataFrame) -> DataFrame:
+def clean_visits(raw: DataFrame, status: DataFrame, stage=None) -> DataFrame:
     """Cleaned visits of every file with status ok.
 
     ``status`` is the persisted per-file status table (one row per workbook,
-    so broadcasting it is bounded by the number of files).
+    so broadcasting it is bounded by the number of files).  The rows before
+    imputation feed both the medians and the fill; ``stage(df, name)``, when
+    given, writes them once and returns the written table, so the parsing and
+    normalization are not computed twice.
     """
     pre = clean_before_imputation(only_ok_files(raw, status))
+    if stage is not None:
+        pre = stage(pre, "clean_before_imputation")
     return impute_medians(pre, file_medians(pre))
 
 

@@ -55,7 +55,9 @@ class Run:
     @cached_property
     def cleaned(self) -> DataFrame:
         """Cleaned visits of the ok files, persisted for the load."""
-        return self.persist(cleaning.clean_visits(self.raw, self.status), "clean_visits")
+        return self.persist(
+            cleaning.clean_visits(self.raw, self.status, stage=self.persist), "clean_visits"
+        )
 
     @cached_property
     def rejects(self) -> DataFrame:
