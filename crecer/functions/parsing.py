@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from crecer import config
+from crecer.functions.text import trim_spaces
 
 _LONG_MAX = float(2**63)
 _WHOLE_TEXT = r"^\s*[+-]?\d+(\.0*)?\s*$"
@@ -61,7 +62,7 @@ def parse_date(c: Column | str, formats=None) -> Column:
     Impossible calendar dates are null.
     """
     formats = config.DATE_FORMATS if formats is None else formats
-    text = F.trim(_col(c))
+    text = trim_spaces(_col(c))
     options = []
     for shape, fmt, has_time in formats:
         parsed = (

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from crecer import config
 from crecer.functions import parse_date, to_number, to_whole_long
+from crecer.functions.text import trim_spaces
 
 
 def discover_workbooks(files: DataFrame) -> DataFrame:
@@ -30,9 +31,7 @@ def discover_workbooks(files: DataFrame) -> DataFrame:
 
 
 def _trimmed_header() -> F.Column:
-    return F.transform(
-        F.col("header"), lambda h: F.regexp_replace(h, config.EDGE_SPACE_PATTERN, "")
-    )
+    return F.transform(F.col("header"), trim_spaces)
 
 
 def _present_value(name: str) -> F.Column:
@@ -62,22 +61,33 @@ def ingest_status(files: DataFrame, visits: DataFrame) -> DataFrame:
     values are all null in the file (the tax id is exempt).  An unreadable
     file (null header) fails with both lists empty.
     """
+    checked = [c for c in config.REQUIRED_COLUMNS if c != config.CENTRE_TAX_ID]
+    return status_from_counts(files, file_value_counts(visits, checked), how="left")
+
+
+def status_from_counts(files: DataFrame, counts: DataFrame, how: str = "left") -> DataFrame:
+    """File status from per-file present-value counts (``file_value_counts``).
+
+    ``how="left"`` keeps every discovered file (a file without landed rows
+    has all its header columns empty); ``how="inner"`` keeps only files that
+    have counts, as a stream does for the files it has seen.
+    """
     required = F.array(*[F.lit(c) for c in config.REQUIRED_COLUMNS])
     checked = [c for c in config.REQUIRED_COLUMNS if c != config.CENTRE_TAX_ID]
-    counts = file_value_counts(visits, checked)
     header = _trimmed_header()
     found = discover_workbooks(files).select("path", "file_name", "file_seq", "header")
-    joined = found.join(counts, found["file_seq"] == counts[config.FILE_SEQ], "left")
+    joined = found.join(counts, found["file_seq"] == counts[config.FILE_SEQ], how)
     present_counts = F.array(
         *[
             F.struct(F.lit(c).alias("name"), F.coalesce(F.col(f"n_{c}"), F.lit(0)).alias("n"))
             for c in checked
         ]
     )
-    missing = F.when(
-        F.col("header").isNull(), F.array().cast("array<string>")
-    ).otherwise(F.array_sort(F.array_except(required, header)))
-    empty = F.when(F.col("header").isNull(), F.array().cast("array<string>")).otherwise(
+    none = F.array().cast("array<string>")
+    missing = F.when(F.col("header").isNull(), none).otherwise(
+        F.array_sort(F.array_except(required, header))
+    )
+    empty = F.when(F.col("header").isNull(), none).otherwise(
         F.array_sort(
             F.transform(
                 F.filter(present_counts, lambda x: (x["n"] == 0) & F.array_contains(header, x["name"])),

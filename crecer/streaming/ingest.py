@@ -18,6 +18,7 @@ batch overwrites its own output instead of duplicating it.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -58,9 +59,13 @@ class SnowflakeMergeSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        landed = f"{self.store.root}/_landed/batch={batch_id}"
-        batch.write.mode("overwrite").parquet(landed)
-        rows = spark.read.schema(schemas.RAW_VISITS).parquet(landed)
+        rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._apply(spark, rows, batch_id)
+        finally:
+            rows.unpersist()
+
+    def _apply(self, spark: SparkSession, rows: DataFrame, batch_id: int) -> None:
         seqs = {r[config.FILE_SEQ] for r in rows.select(config.FILE_SEQ).distinct().collect()}
         done = {r[config.FILE_SEQ] for r in self.store.committed_file_seqs().collect()}
         todo = sorted(seqs - done)
@@ -139,51 +144,10 @@ class FileStatusSink:
         self.out_root = out_root
 
     def __call__(self, counts: DataFrame, batch_id: int) -> None:
-        status = status_from_counts(self.files, counts)
+        status = quality.status_from_counts(self.files, counts, how="inner")
         status.write.mode("overwrite").parquet(f"{self.out_root}/batch={batch_id}")
 
 
-def status_from_counts(files: DataFrame, counts: DataFrame) -> DataFrame:
-    """File status from per-file present-value counts (see ``ingest_status``)."""
-    header = F.transform(
-        F.col("header"), lambda h: F.regexp_replace(h, config.EDGE_SPACE_PATTERN, "")
-    )
-    checked = [c for c in config.REQUIRED_COLUMNS if c != config.CENTRE_TAX_ID]
-    required = F.array(*[F.lit(c) for c in config.REQUIRED_COLUMNS])
-    found = quality.discover_workbooks(files).select("path", "file_name", "file_seq", "header")
-    joined = found.join(counts, found["file_seq"] == counts[config.FILE_SEQ])
-    present = F.array(
-        *[F.struct(F.lit(c).alias("name"), F.col(f"n_{c}").alias("n")) for c in checked]
-    )
-    empty_list = F.array().cast("array<string>")
-    missing = F.when(F.col("header").isNull(), empty_list).otherwise(
-        F.array_sort(F.array_except(required, header))
-    )
-    empty = F.when(F.col("header").isNull(), empty_list).otherwise(
-        F.array_sort(
-            F.transform(
-                F.filter(present, lambda x: (x["n"] == 0) & F.array_contains(header, x["name"])),
-                lambda x: x["name"],
-            )
-        )
-    )
-    out = joined.select(
-        "path",
-        "file_name",
-        F.col("file_seq").cast("int").alias("file_seq"),
-        missing.alias("missing_columns"),
-        empty.alias("empty_columns"),
-        F.col("header").isNull().alias("_unreadable"),
-    )
-    status = F.when(
-        F.col("_unreadable") | (F.size("missing_columns") > 0) | (F.size("empty_columns") > 0),
-        F.lit("failed"),
-    ).otherwise(F.lit("ok"))
-    return out.select(
-        "path", "file_name", "file_seq", status.alias("status"), "missing_columns", "empty_columns"
-    )
-
-
 def run_file_status_stream(
     spark: SparkSession,
     landing_glob: str,
