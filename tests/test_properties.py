@@ -35,11 +35,15 @@ def test_second_load_inserts_nothing(run):
 
 
 def test_inserts_equal_growth(run):
+    """Inserts add rows; an update that meets k stored copies of its key removes k - 1."""
     stored = run.inputs.snowflake()
     merged = snowflake.merge_snowflake(stored, run.batch)
     counts = snowflake.upsert_counts(run.batch, stored[config.MEASUREMENTS], run.ok_files()).collect()
     growth = merged[config.MEASUREMENTS].count() - stored[config.MEASUREMENTS].count()
-    assert sum(r["inserted"] for r in counts) == growth
+    keys = snowflake.measurement_rows(run.batch).select(*config.MEASUREMENT_KEY)
+    copies = stored[config.MEASUREMENTS].groupBy(*config.MEASUREMENT_KEY).count().join(keys, config.MEASUREMENT_KEY)
+    collapsed = copies.agg(F.sum(F.col("count") - 1)).first()[0] or 0
+    assert sum(r["inserted"] for r in counts) == growth + collapsed
     assert sum(r["inserted"] + r["updated"] for r in counts) == run.batch.count()
 
 
