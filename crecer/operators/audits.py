@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from crecer import config, schemas
 from crecer.functions import prefix_key, strip_zero_suffix
+from crecer.functions.text import trim_spaces
 from crecer.operators.ordering import latest_per_key
+from crecer.operators.quality import distinct_row_keys
 
 
 def _sorted_distinct(c: str) -> F.Column:
@@ -87,8 +89,7 @@ def parish_code_conflicts(cleaned: DataFrame) -> DataFrame:
 
 def canonical_child_id(c: F.Column | str) -> F.Column:
     """Id text without padding or a '.0' tail, left-padded to 10 digits."""
-    text = strip_zero_suffix(F.regexp_replace(c if isinstance(c, F.Column) else F.col(c),
-                                              config.EDGE_SPACE_PATTERN, ""))
+    text = strip_zero_suffix(trim_spaces(c))
     return F.when(
         text.rlike(r"^\d+$") & (F.length(text) < 10), F.lpad(text, 10, "0")
     ).otherwise(text)
@@ -101,7 +102,7 @@ def child_id_variants(visits: DataFrame, children: DataFrame) -> DataFrame:
     so a hot child never gathers its raw rows in one task.
     """
     visit_ids = (
-        visits.distinct()
+        distinct_row_keys(visits, config.CHILD_ID)
         .where(F.col(config.CHILD_ID).isNotNull())
         .groupBy(F.col(config.CHILD_ID).alias("id"))
         .agg(F.count("*").alias("n"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crecer import config, schemas
-from crecer.operators import snowflake
+from crecer.operators import quality, snowflake
 from crecer.operators.ordering import dedup_keep_last
 from crecer.plans.common import Run
 from crecer.sources.store import SnapshotStore
@@ -217,7 +217,7 @@ def run_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, data_dir, "run_full_load")
     tables = merge_all(run, run.inputs.snowflake(), "full load")
     counts = run.spark.read.parquet(f"{tables.root}/upsert_counts")
-    raw_rows = run.raw.distinct().groupBy(F.col(config.FILE_SEQ).alias("file_seq")).agg(
+    raw_rows = quality.distinct_row_keys(run.raw).groupBy(F.col(config.FILE_SEQ).alias("file_seq")).agg(
         F.count("*").alias("raw_rows")
     )
     deduped = dedup_keep_last(run.raw).groupBy(F.col(config.FILE_SEQ).alias("file_seq")).agg(
