@@ -16,6 +16,7 @@ from crecer.functions import prefix_key, strip_zero_suffix
 from crecer.functions.text import trim_spaces
 from crecer.operators.ordering import latest_per_key
 from crecer.operators.quality import distinct_row_keys
+from crecer.operators.snowflake import reject_rows
 
 
 def _sorted_distinct(c: str) -> F.Column:
@@ -156,6 +157,50 @@ def levels_by_file(cleaned: DataFrame) -> DataFrame:
     ).select(config.FILE_SEQ, config.SOURCE_FILE, config.LEVEL, "children", "visits")
 
 
+def category_by_level(cleaned: DataFrame) -> DataFrame:
+    """Per file, anthropometric category label against severity level.
+
+    One row per (file, category column, label, level) with visits and
+    distinct children: where the recorded category and the diagnosis-derived
+    level disagree (a 'normal' label on a SEVERA diagnosis) is worth a look.
+    """
+    cells = F.explode(
+        F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("category"))
+                  for c in config.CATEGORY_COLUMNS])
+    ).alias("cell")
+    stacked = cleaned.select(config.FILE_SEQ, config.LEVEL, config.CHILD_ID, cells).select(
+        config.FILE_SEQ, "cell.column_name", "cell.category", config.LEVEL, config.CHILD_ID
+    )
+    keys = [config.FILE_SEQ, "column_name", "category", config.LEVEL]
+    per_child = stacked.groupBy(*keys, config.CHILD_ID).agg(F.count("*").alias("n"))
+    return per_child.groupBy(*keys).agg(
+        F.sum("n").cast("bigint").alias("visits"),
+        F.count(config.CHILD_ID).cast("bigint").alias("children"),
+    )
+
+
+def rejected_by_centre(cleaned: DataFrame) -> DataFrame:
+    """Cleaned visits the store cannot key, per centre id and reason.
+
+    A row with several reasons counts once under each; rows without a centre
+    id form the null-centre group.  This is the feedback a centre needs to fix
+    its exports.
+    """
+    rejects = reject_rows(cleaned).select(config.FILE_SEQ, config.ROW_SEQ, "reasons")
+    with_centre = rejects.join(
+        cleaned.select(config.FILE_SEQ, config.ROW_SEQ, config.CENTRE_ID),
+        [config.FILE_SEQ, config.ROW_SEQ],
+    )
+    return (
+        with_centre.select(config.CENTRE_ID, config.FILE_SEQ, F.explode("reasons").alias("reason"))
+        .groupBy(config.CENTRE_ID, "reason")
+        .agg(
+            F.count("*").cast("bigint").alias("rows"),
+            F.count_distinct(config.FILE_SEQ).cast("bigint").alias("files"),
+        )
+    )
+
+
 def orphan_dimension_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Non-null references with no parent row, per relation and key value."""
     relations = [

@@ -37,3 +37,11 @@ def measurement_key_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def levels_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.levels_by_file(Run(spark, data_dir, "levels_by_file").cleaned)
+
+
+def category_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.category_by_level(Run(spark, data_dir, "category_by_level").cleaned)
+
+
+def rejected_by_centre(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.rejected_by_centre(Run(spark, data_dir, "rejected_by_centre").cleaned)

@@ -739,6 +739,23 @@ SELECT _file_seq, max(_source_file) AS _source_file, NIVEL_CATEGORIZADO,
 FROM cleaned GROUP BY _file_seq, NIVEL_CATEGORIZADO
 """
 
+CATEGORY_BY_LEVEL_SQL = f"""{_LOAD[:-1]}
+, cells AS (
+  {' UNION ALL '.join(f"SELECT _file_seq, '{c}' AS column_name, {c} AS category, NIVEL_CATEGORIZADO, PCTE_IDE FROM cleaned" for c in CATS)}
+)
+SELECT _file_seq, column_name, category, NIVEL_CATEGORIZADO,
+  CAST(count(*) AS BIGINT) AS visits, CAST(count(DISTINCT PCTE_IDE) AS BIGINT) AS children
+FROM cells GROUP BY _file_seq, column_name, category, NIVEL_CATEGORIZADO
+"""
+REJECTED_BY_CENTRE_SQL = f"""{_LOAD[:-1]}
+, r AS (
+  SELECT c.ENT_ID, c._file_seq, unnest(j.reasons) AS reason
+  FROM rejects j JOIN cleaned c ON c._file_seq = j._file_seq AND c._row_seq = j._row_seq
+)
+SELECT ENT_ID, reason, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT _file_seq) AS BIGINT) AS files
+FROM r GROUP BY ENT_ID, reason
+"""
+
 
 def all_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL, for every job with a fixed answer."""
@@ -801,4 +818,6 @@ def all_sql() -> dict[str, str]:
         "child_id_variants": CHILD_ID_VARIANTS_SQL,
         "measurement_key_overrides": MEASUREMENT_KEY_OVERRIDES_SQL,
         "levels_by_file": LEVELS_BY_FILE_SQL,
+        "category_by_level": CATEGORY_BY_LEVEL_SQL,
+        "rejected_by_centre": REJECTED_BY_CENTRE_SQL,
     }
