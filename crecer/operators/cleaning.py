@@ -26,7 +26,7 @@ from crecer.functions import (
     to_number,
     to_whole_long,
 )
-from crecer.operators.ordering import dedup_keep_last
+from crecer.operators.ordering import broadcast_if_small, dedup_keep_last
 
 # Columns of a cleaned visit, in order.
 CLEANED_COLUMNS = [*config.LINEAGE, *config.REQUIRED_COLUMNS, config.AGE_BAND, config.LEVEL]
@@ -163,14 +163,14 @@ def imputed_values(pre: DataFrame, medians: DataFrame) -> DataFrame:
 def only_ok_files(raw: DataFrame, status: DataFrame) -> DataFrame:
     """Landed rows of the files whose status is ok."""
     ok = status.where(F.col("status") == "ok").select(F.col("file_seq").alias(config.FILE_SEQ))
-    return raw.join(F.broadcast(ok), config.FILE_SEQ, "left_semi")
+    return raw.join(broadcast_if_small(ok), config.FILE_SEQ, "left_semi")
 
 
 def clean_visits(raw: DataFrame, status: DataFrame, stage=None) -> DataFrame:
     """Cleaned visits of every file with status ok.
 
-    ``status`` is the persisted per-file status table (one row per workbook,
-    so broadcasting it is bounded by the number of files).  The rows before
+    ``status`` is the persisted per-file status table (one row per workbook);
+    it is broadcast after its row count is checked.  The rows before
     imputation feed both the medians and the fill; ``stage(df, name)``, when
     given, writes them once and returns the written table, so the parsing and
     normalization are not computed twice.
@@ -191,7 +191,7 @@ def cleaning_stages(raw: DataFrame, status: DataFrame) -> DataFrame:
     ok = status.where(F.col("status") == "ok").select(
         F.col("file_seq").alias(config.FILE_SEQ), F.lit(True).alias("_ok")
     )
-    marked = distinct_rows.join(F.broadcast(ok), config.FILE_SEQ, "left")
+    marked = distinct_rows.join(broadcast_if_small(ok), config.FILE_SEQ, "left")
     kept = dedup_keep_last(coerce_centre_identifiers(marked.where(F.col("_ok"))))
     kept_ids = kept.select(config.FILE_SEQ, config.ROW_SEQ, F.lit(True).alias("_kept"))
     typed = type_visits(kept)

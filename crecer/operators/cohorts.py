@@ -142,17 +142,14 @@ def cohorts_by_sex(cohorts: DataFrame) -> DataFrame:
     return cohorts.groupBy("sexo").agg(F.count("*").cast("bigint").alias("count"))
 
 
-def ranked(df: DataFrame, order: list, k: int | None) -> DataFrame:
-    """Rows in ``order`` with a 1-based rank, keeping ranks up to ``k``.
+def ranked(df: DataFrame, order: list, k: int) -> DataFrame:
+    """The first ``k`` rows in ``order`` with their 1-based rank.
 
-    The input is a small summary (one row per level or sex); the global
-    window runs on one partition by design.
+    The top ``k`` are taken first (each partition keeps at most ``k`` rows
+    before anything moves), so the numbering window sees at most ``k`` rows.
     """
-    w = Window.orderBy(*order)
-    out = df.withColumn("rank", F.row_number().over(w).cast("int"))
-    if k is not None:
-        out = out.where(F.col("rank") <= k)
-    return out
+    top = df.orderBy(*order).limit(k)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
 def top_levels(by_level: DataFrame, k: int = 5) -> DataFrame:
