@@ -15,7 +15,7 @@ from crecer.functions import parse_date, to_number, to_whole_long
 from crecer.functions.text import trim_spaces
 
 
-def discover_workbooks(files: DataFrame) -> DataFrame:
+def discover_workbooks(files: DataFrame, folder_pattern: str = config.LANDING_FOLDER_PATTERN) -> DataFrame:
     """Workbooks directly in a landing folder whose name ends in .xlsx (any case).
 
     Deeper subfolders (backups) and other extensions are skipped; office lock
@@ -23,7 +23,7 @@ def discover_workbooks(files: DataFrame) -> DataFrame:
     ``name_rank`` is the default processing order: by file name, per folder.
     """
     found = files.where(
-        F.col("folder").rlike(config.LANDING_FOLDER_PATTERN)
+        F.col("folder").rlike(folder_pattern)
         & F.lower(F.col("file_name")).endswith(config.WORKBOOK_SUFFIX)
     )
     w = Window.partitionBy("folder").orderBy(F.col("file_name").asc())
@@ -76,7 +76,9 @@ def distinct_row_keys(visits: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def ingest_status(files: DataFrame, visits: DataFrame) -> DataFrame:
+def ingest_status(
+    files: DataFrame, visits: DataFrame, folder_pattern: str = config.LANDING_FOLDER_PATTERN
+) -> DataFrame:
     """Status of every discovered workbook: ok, or failed with the reasons.
 
     ``missing_columns``: required names absent from the trimmed header (case
@@ -85,10 +87,16 @@ def ingest_status(files: DataFrame, visits: DataFrame) -> DataFrame:
     file (null header) fails with both lists empty.
     """
     checked = [c for c in config.REQUIRED_COLUMNS if c != config.CENTRE_TAX_ID]
-    return status_from_counts(files, file_value_counts(visits, checked), how="left")
+    counts = file_value_counts(visits, checked)
+    return status_from_counts(files, counts, how="left", folder_pattern=folder_pattern)
 
 
-def status_from_counts(files: DataFrame, counts: DataFrame, how: str = "left") -> DataFrame:
+def status_from_counts(
+    files: DataFrame,
+    counts: DataFrame,
+    how: str = "left",
+    folder_pattern: str = config.LANDING_FOLDER_PATTERN,
+) -> DataFrame:
     """File status from per-file present-value counts (``file_value_counts``).
 
     ``how="left"`` keeps every discovered file (a file without landed rows
@@ -98,7 +106,7 @@ def status_from_counts(files: DataFrame, counts: DataFrame, how: str = "left") -
     required = F.array(*[F.lit(c) for c in config.REQUIRED_COLUMNS])
     checked = [c for c in config.REQUIRED_COLUMNS if c != config.CENTRE_TAX_ID]
     header = _trimmed_header()
-    found = discover_workbooks(files).select("path", "file_name", "file_seq", "header")
+    found = discover_workbooks(files, folder_pattern).select("path", "file_name", "file_seq", "header")
     joined = found.join(counts, found["file_seq"] == counts[config.FILE_SEQ], how)
     present_counts = F.array(
         *[

@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crecer import config
 from crecer.operators import cleaning, quality, snowflake
 from crecer.session import new_run_dir
 from crecer.sources.tables import Tables
@@ -28,10 +29,26 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 class Run:
     """One run of a job over a folder of input tables."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, job: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        job: str,
+        raw: DataFrame | None = None,
+        files: DataFrame | None = None,
+        landing_pattern: str = config.LANDING_FOLDER_PATTERN,
+    ):
+        """``raw`` and ``files`` replace the folder's landed rows and workbook
+        catalogue, for runs that read the workbooks themselves;
+        ``landing_pattern`` matches the folders whose workbooks are loaded."""
         self.spark = spark
+        self.landing_pattern = landing_pattern
         self.inputs = Tables(spark, data_dir)
         self.dir = new_run_dir(spark, job)
+        if raw is not None:
+            self.raw = raw
+        if files is not None:
+            self.files = files
 
     def path(self, name: str) -> str:
         return f"{self.dir}/{name}"
@@ -50,7 +67,8 @@ class Run:
     @cached_property
     def status(self) -> DataFrame:
         """Per-file status table, persisted."""
-        return self.persist(quality.ingest_status(self.files, self.raw), "ingest_status")
+        status = quality.ingest_status(self.files, self.raw, self.landing_pattern)
+        return self.persist(status, "ingest_status")
 
     @cached_property
     def cleaned(self) -> DataFrame:

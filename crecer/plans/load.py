@@ -11,6 +11,8 @@ the latest row per key wins in either.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from crecer import config, schemas
 from crecer.operators import quality, snowflake
 from crecer.operators.ordering import dedup_keep_last
 from crecer.plans.common import Run
+from crecer.sources import workbooks
 from crecer.sources.store import SnapshotStore
 from crecer.sources.tables import Tables, empty_snowflake
 
@@ -214,7 +217,37 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole load with a per-file report of rows read, cleaned, rejected,
     inserted and updated; failed files load nothing."""
-    run = Run(spark, data_dir, "run_full_load")
+    return full_load_report(Run(spark, data_dir, "run_full_load"))
+
+
+def load_from_landing(
+    spark: SparkSession, landing_root: str, stored_dir: str, order: DataFrame | None = None
+) -> DataFrame:
+    """Load every workbook under the landing root into the stored snowflake.
+
+    Landing folders are the folders directly under ``landing_root``; deeper
+    folders (backups) and other files are catalogued but not loaded.  Each
+    workbook is read once, in one task: its digest, sheet names, header and
+    rows.  The catalogue, the landed rows and the per-file report are written
+    to the run folder; the eight tables to a new snapshot.  Processing order
+    is ``order`` (``rel_path`` under the root, ``file_seq``) when given, else
+    by folder, then file name.
+    """
+    run = Run(spark, stored_dir, "load_from_landing")
+    root = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "", landing_root.rstrip("/"))
+    pattern = "^" + re.escape(root) + "/[^/]+$"
+    files, sheets = workbooks.catalogue(spark, landing_root, pattern, order)
+    sheets = run.persist(sheets, "sheets")
+    files = run.persist(files, "workbook_files")
+    landed = workbooks.land_sheet_rows(sheets, files.where(F.col("file_seq").isNotNull()))
+    run.raw = run.persist(landed, "visit_rows")
+    run.files = files
+    run.landing_pattern = pattern
+    return full_load_report(run)
+
+
+def full_load_report(run: Run) -> DataFrame:
+    """Merge the run's landed batch into its stored tables; report per file."""
     tables = merge_all(run, run.inputs.snowflake(), "full load")
     counts = run.spark.read.parquet(f"{tables.root}/upsert_counts")
     raw_rows = quality.distinct_row_keys(run.raw).groupBy(F.col(config.FILE_SEQ).alias("file_seq")).agg(
