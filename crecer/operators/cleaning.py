@@ -185,15 +185,16 @@ def cleaning_stages(raw: DataFrame, status: DataFrame) -> DataFrame:
     """Every distinct landed row with the first cleaning stage that removes it.
 
     Stages: failed_file, duplicate, missing_key, missing_measure, unclassified,
-    rejected (not keyable by the store), else loaded.
+    rejected (not keyable by the store), else loaded.  Distinct rows are
+    counted by their (file, sheet row) key; the keep-last pick reads the raw
+    rows, where exact copies tie and are identical.
     """
-    distinct_rows = raw.distinct()
     ok = status.where(F.col("status") == "ok").select(
         F.col("file_seq").alias(config.FILE_SEQ), F.lit(True).alias("_ok")
     )
-    marked = distinct_rows.join(broadcast_if_small(ok), config.FILE_SEQ, "left")
-    kept = dedup_keep_last(coerce_centre_identifiers(marked.where(F.col("_ok"))))
-    kept_ids = kept.select(config.FILE_SEQ, config.ROW_SEQ, F.lit(True).alias("_kept"))
+    ok = broadcast_if_small(ok)
+    keys = raw.select(*config.LINEAGE).dropDuplicates([config.FILE_SEQ, config.ROW_SEQ])
+    kept = dedup_keep_last(coerce_centre_identifiers(raw.join(ok, config.FILE_SEQ, "left_semi")))
     typed = type_visits(kept)
     typed_stage = (
         F.when(missing_key(), "missing_key")
@@ -209,12 +210,12 @@ def cleaning_stages(raw: DataFrame, status: DataFrame) -> DataFrame:
     )
     stage_of_kept = typed.select(config.FILE_SEQ, config.ROW_SEQ, typed_stage.alias("_typed_stage"))
     return (
-        marked.join(kept_ids, [config.FILE_SEQ, config.ROW_SEQ], "left")
+        keys.join(ok, config.FILE_SEQ, "left")
         .join(stage_of_kept, [config.FILE_SEQ, config.ROW_SEQ], "left")
         .withColumn(
             "stage",
             F.when(F.col("_ok").isNull(), "failed_file")
-            .when(F.col("_kept").isNull(), "duplicate")
+            .when(F.col("_typed_stage").isNull(), "duplicate")
             .otherwise(F.col("_typed_stage")),
         )
     )

@@ -200,16 +200,28 @@ def _invalid(name: str) -> F.Column | None:
 def column_quality_profile(visits: DataFrame) -> DataFrame:
     """Per file and required column: distinct rows, nulls, and unparseable values.
 
-    Identical landed rows count once.  Only columns with a parser (birth date,
-    the four measurements, centre id) can be invalid.
+    Identical landed rows count once.  Each row is reduced to one 48-bit mask
+    (a null bit and an invalid bit per required column) and deduplicated by
+    its (file, sheet row) key, so the shuffle carries three numbers per row
+    rather than the row's texts.  Only columns with a parser (birth date, the
+    four measurements, centre id) can be invalid.
     """
-    rows = visits.distinct()
-    aggs = [F.count("*").alias("rows"), F.max(config.SOURCE_FILE).alias(config.SOURCE_FILE)]
-    for c in config.REQUIRED_COLUMNS:
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"nulls__{c}"))
+    mask = F.lit(0).cast("long")
+    for i, c in enumerate(config.REQUIRED_COLUMNS):
+        mask = mask.bitwiseOR(F.when(F.col(c).isNull(), F.lit(1 << (2 * i))).otherwise(F.lit(0)).cast("long"))
         bad = _invalid(c)
-        aggs.append((F.count_if(bad) if bad is not None else F.lit(0).cast("bigint")).alias(f"invalid__{c}"))
-    per_file = rows.groupBy(config.FILE_SEQ).agg(*aggs)
+        if bad is not None:
+            mask = mask.bitwiseOR(F.when(bad, F.lit(1 << (2 * i + 1))).otherwise(F.lit(0)).cast("long"))
+    per_row = visits.groupBy(config.FILE_SEQ, config.ROW_SEQ).agg(F.max(mask).alias("mask"))
+
+    def bit(b: int) -> F.Column:
+        return F.sum(F.shiftrightunsigned("mask", b).bitwiseAND(F.lit(1)))
+
+    aggs = [F.count("*").alias("rows")]
+    for i, c in enumerate(config.REQUIRED_COLUMNS):
+        aggs += [bit(2 * i).alias(f"nulls__{c}"), bit(2 * i + 1).alias(f"invalid__{c}")]
+    per_file = per_row.groupBy(config.FILE_SEQ).agg(*aggs)
+    names = visits.groupBy(config.FILE_SEQ).agg(F.max(config.SOURCE_FILE).alias(config.SOURCE_FILE))
     stacked = F.explode(
         F.array(
             *[
@@ -222,11 +234,15 @@ def column_quality_profile(visits: DataFrame) -> DataFrame:
             ]
         )
     ).alias("p")
-    return per_file.select(config.FILE_SEQ, config.SOURCE_FILE, "rows", stacked).select(
-        config.FILE_SEQ,
-        config.SOURCE_FILE,
-        F.col("p.column_name").alias("column_name"),
-        F.col("rows").cast("bigint").alias("rows"),
-        F.col("p.nulls").alias("nulls"),
-        F.col("p.invalid").alias("invalid"),
+    return (
+        per_file.join(names, config.FILE_SEQ)
+        .select(config.FILE_SEQ, config.SOURCE_FILE, "rows", stacked)
+        .select(
+            config.FILE_SEQ,
+            config.SOURCE_FILE,
+            F.col("p.column_name").alias("column_name"),
+            F.col("rows").cast("bigint").alias("rows"),
+            F.col("p.nulls").alias("nulls"),
+            F.col("p.invalid").alias("invalid"),
+        )
     )
