@@ -169,9 +169,16 @@ BATCH_ROWS = {
 def upsert(stored: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
     """Stored rows whose key the batch lacks, plus the batch rows.
 
-    ``rows`` holds one row per key.  Keys compare exactly (text or value).
+    ``rows`` holds one row per key.  Keys compare exactly (text or value) and
+    null-safely, so a batch row with a null key part replaces the stored row
+    with the same null and merging a batch twice still changes nothing.
     """
-    untouched = stored.join(rows.select(*keys), keys, "left_anti")
+    batch_keys = rows.select(*[F.col(k).alias(f"__key_{k}") for k in keys])
+    cond = None
+    for k in keys:
+        eq = stored[k].eqNullSafe(batch_keys[f"__key_{k}"])
+        cond = eq if cond is None else cond & eq
+    untouched = stored.join(batch_keys, cond, "left_anti")
     return untouched.unionByName(rows.select(*stored.columns))
 
 

@@ -126,3 +126,24 @@ def test_rejection_stages_cover_distinct_rows(spark, sf_small, run):
         per_file[r[config.FILE_SEQ]] += r["rows"]
     distinct = Counter(r[0] for r in run.raw.distinct().select(config.FILE_SEQ).collect())
     assert per_file == distinct
+
+
+def test_upsert_matches_a_plain_model(spark):
+    import random
+
+    # Small made-up tables with repeated and null keys.
+    rng = random.Random(7)
+    keys = [None, "a", "b", "c"]
+    stored = [(rng.choice(keys), rng.choice([None, 1, 2]), i) for i in range(12)]
+    batch = {}
+    for _ in range(6):
+        k = (rng.choice(keys), rng.choice([None, 1, 2]))
+        batch[k] = (k[0], k[1], 100 + len(batch))
+    schema = "k1 string, k2 int, v int"
+    got = snowflake.upsert(
+        spark.createDataFrame(stored, schema), spark.createDataFrame(list(batch.values()), schema), ["k1", "k2"]
+    )
+    want = [r for r in stored if (r[0], r[1]) not in batch] + list(batch.values())
+    assert Counter(tuple(r) for r in got.collect()) == Counter(want)
+    again = snowflake.upsert(got, spark.createDataFrame(list(batch.values()), schema), ["k1", "k2"])
+    assert Counter(tuple(r) for r in again.collect()) == Counter(want)
