@@ -1,4 +1,7 @@
-"""Scalar column functions on small hand-made values, odd ones included."""
+"""Scalar column functions on small hand-made values, odd ones included.
+
+All values (names, codes, dates) are made up for the test.
+"""
 
 from __future__ import annotations
 

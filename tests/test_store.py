@@ -42,5 +42,6 @@ def test_stop_mid_file_then_resume(spark, sf_small):
     assert committed == ok and rest == len(ok) - 2
     final = snowflake.fact_output(store.tables().stored(config.MEASUREMENTS))
     assert rows_of_spark(final) == rows_of_spark(load.incremental_merge(spark, sf_small))
-    counts = load.file_counts(store)
-    assert counts.count() == len(ok)
+    counts = {r["_file_seq"]: (r["inserted"], r["updated"]) for r in load.file_counts(store).collect()}
+    whole = snowflake.upsert_counts(run.batch, base[config.MEASUREMENTS], run.ok_files())
+    assert counts == {r["_file_seq"]: (r["inserted"], r["updated"]) for r in whole.collect()}
