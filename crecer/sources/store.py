@@ -42,13 +42,22 @@ COMMIT_SCHEMA = StructType(
 )
 
 
+_UNREAD = object()
+
+
 class SnapshotStore:
-    """Snapshots of the eight stored tables under ``root``."""
+    """Snapshots of the eight stored tables under ``root``.
+
+    One writer at a time per store: the store reads the commit log once and
+    then keeps track of the head it commits itself.  A new store object (a
+    restarted load) reads the log again.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.commit_log = f"{self.root}/_commits"
+        self._head = _UNREAD
 
     def commits(self) -> DataFrame:
         """All commit rows; empty when nothing was committed yet."""
@@ -61,8 +70,10 @@ class SnapshotStore:
 
     def latest(self) -> tuple[int, str] | None:
         """(seq, snapshot folder) of the newest commit, or None."""
-        row = self.commits().orderBy(F.desc("seq")).select("seq", "snapshot").first()
-        return None if row is None else (row["seq"], row["snapshot"])
+        if self._head is _UNREAD:
+            row = self.commits().orderBy(F.desc("seq")).select("seq", "snapshot").first()
+            self._head = None if row is None else (row["seq"], row["snapshot"])
+        return self._head
 
     def committed_file_seqs(self) -> DataFrame:
         """One row per landed file some committed snapshot applied."""
@@ -113,6 +124,7 @@ class SnapshotStore:
             .write.mode("append")
             .parquet(self.commit_log)
         )
+        self._head = (seq, snapshot)
         return seq
 
     def publish(
