@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crecer import config
-from crecer.operators import cleaning, cohorts, ordering
+from crecer.operators import cleaning, cohorts, ordering, snowflake
 from crecer.plans.common import Run
 from crecer.plans.report import report_inputs
 
@@ -60,3 +60,18 @@ def test_broadcast_needs_a_small_table(spark):
     assert "broadcast" not in hinted._jdf.queryExecution().analyzed().toString()
     small = ordering.broadcast_if_small(big, max_rows=50)
     assert "broadcast" in small._jdf.queryExecution().analyzed().toString()
+
+
+def test_no_pairwise_joins(run):
+    stored = run.inputs.snowflake()
+    merged = snowflake.merge_snowflake(stored, run.batch)
+    frames = [
+        cleaning.clean_visits(run.raw, run.status),
+        merged[config.MEASUREMENTS],
+        merged[config.CHILDREN],
+        snowflake.upsert_counts(run.batch, stored[config.MEASUREMENTS], run.ok_files()),
+        cohorts.cohort_table(cohorts.enrich(report_inputs(run))),
+    ]
+    for df in frames:
+        text = plan(df)
+        assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
