@@ -201,6 +201,21 @@ def rejected_by_centre(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def centre_level_trend(cleaned: DataFrame) -> DataFrame:
+    """Per centre, file and severity level: distinct children and visits.
+
+    Follows each centre's malnutrition load across the periods the files
+    cover; children are pre-aggregated per (centre, file, level) first, so the
+    hot referral centre sends one row per child through the final grouping.
+    """
+    keys = [config.CENTRE_ID, config.FILE_SEQ, config.LEVEL]
+    per_child = cleaned.groupBy(*keys, config.CHILD_ID).agg(F.count("*").alias("n"))
+    return per_child.groupBy(*keys).agg(
+        F.count(config.CHILD_ID).cast("bigint").alias("children"),
+        F.sum("n").cast("bigint").alias("visits"),
+    )
+
+
 def orphan_dimension_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Non-null references with no parent row, per relation and key value."""
     relations = [

@@ -45,3 +45,7 @@ def category_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_by_centre(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.rejected_by_centre(Run(spark, data_dir, "rejected_by_centre").cleaned)
+
+
+def centre_level_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.centre_level_trend(Run(spark, data_dir, "centre_level_trend").cleaned)

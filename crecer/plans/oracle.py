@@ -755,6 +755,11 @@ REJECTED_BY_CENTRE_SQL = f"""{_LOAD[:-1]}
 SELECT ENT_ID, reason, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT _file_seq) AS BIGINT) AS files
 FROM r GROUP BY ENT_ID, reason
 """
+CENTRE_LEVEL_TREND_SQL = f"""{_LOAD[:-1]}
+SELECT ENT_ID, _file_seq, NIVEL_CATEGORIZADO,
+  CAST(count(DISTINCT PCTE_IDE) AS BIGINT) AS children, CAST(count(*) AS BIGINT) AS visits
+FROM cleaned GROUP BY ENT_ID, _file_seq, NIVEL_CATEGORIZADO
+"""
 
 
 def all_sql() -> dict[str, str]:
@@ -820,4 +825,5 @@ def all_sql() -> dict[str, str]:
         "levels_by_file": LEVELS_BY_FILE_SQL,
         "category_by_level": CATEGORY_BY_LEVEL_SQL,
         "rejected_by_centre": REJECTED_BY_CENTRE_SQL,
+        "centre_level_trend": CENTRE_LEVEL_TREND_SQL,
     }
