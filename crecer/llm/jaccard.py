@@ -205,7 +205,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     work = placed.select("doc_id", "bucket", "part", other.alias("other"))
     work = write_table(work.groupBy("doc_id").agg(F.collect_list(F.struct("bucket", "part", "other")).alias("work")), f"{folder}/work")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    rows = texts.join(work, "doc_id").join(sets.select("doc_id", "copies", "buckets"), "doc_id")
+    work = work.join(sets.select("doc_id", "copies", "buckets"), "doc_id")
+    rows = texts.join(work.hint("merge"), "doc_id")  # texts are joined by shuffle at every size
     rows = rows.select("doc_id", "text", "copies", "buckets", F.explode("work").alias("w")).select("*", "w.*").drop("w")
     tasks = rows.groupBy("bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
     found = write_table(tasks.applyInPandas(_link, "doc_id bigint, links bigint, group bigint"), f"{folder}/links")
