@@ -94,8 +94,9 @@ def scan(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataF
     names = F.array(*(F.lit(r.name) for r in rules))
     done = _ledger(spark, f"{ledger}/scans", SCANS).groupBy("blob").agg(F.collect_set("rule").alias("done"))
     texts = docs.select(blob_name(F.col("text")).alias("blob"), F.coalesce("text", F.lit("")).alias("text"))
-    texts = texts.join(done, "blob", "left").withColumn("todo", F.array_except(names, F.coalesce("done", F.array().cast("array<string>"))))
-    unseen = texts.where(F.size("todo") > 0).groupBy("blob").agg(F.first("text").alias("text"), F.first("todo").alias("todo"))
+    blobs = texts.groupBy("blob").agg(F.first("text").alias("text")).join(done, "blob", "left")  # copies meet before the shuffle
+    todo = F.array_except(names, F.coalesce("done", F.array().cast("array<string>")))
+    unseen = blobs.withColumn("todo", todo).where(F.size("todo") > 0)
     scanned = write_table(
         unseen.select("blob", "todo", F.concat(*(_matches(r) for r in rules)).alias("matches")),
         new_run_dir(spark, "secret-scan"),

@@ -151,7 +151,8 @@ def read_records(index: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pylist([parse(gzip.decompress(c)) for c in cut], RECORD)
 
     wanted = index.select("file", "offset", "length").withColumn("part", F.floor(F.col("offset") / (4 * READ_BYTES)))
-    ordered = wanted.repartition("file", "part").sortWithinPartitions("file", "offset").drop("part")
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # index rows are small, what they name is not
+    ordered = wanted.repartition(tasks, "file", "part").sortWithinPartitions("file", "offset").drop("part")
     return ordered.mapInArrow(run, RECORD_SQL)
 
 
