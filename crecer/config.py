@@ -101,9 +101,6 @@ NULL_TOKENS = ["", "NA", "N/A", "NULL", "nan", "NaN", "#N/A"]
 LANDING_FOLDER_PATTERN = r"^/landing/visitas/[^/]+$"
 WORKBOOK_SUFFIX = ".xlsx"
 
-# Reasons a cleaned visit cannot be keyed into the store, in reporting order.
-REJECT_REASONS = ["no_age_band", "no_centre_id", "no_parish_code"]
-
 # Stored snowflake: table names and their key columns.
 MEASUREMENTS = "mediciones"
 CHILDREN = "ninos"
@@ -124,6 +121,12 @@ COHORT_KEYS = [
     "parroquia_id", "nombre_parroquia", "centro_id", "sexo",
     "idintervalo", "nombre_intervalo_edad", "INTERVALO_EDAD_GRUPO",
 ]
+# A measurement with everything the report knows about it, in order.
+ENRICHED_COLUMNS = [
+    "nino_id", "fecha", "peso", "talla", "diagnostico_id", "edad_meses", "imc_z", "centro_id",
+    *COHORT_KEYS[3:9], "sexo", "fecha_nacimiento_nino", "idintervalo", "nombre_intervalo_edad",
+    *COHORT_KEYS[:3], "INTERVALO_EDAD_GRUPO", "edad_meses_calculada",
+]
 DETAIL_FIELDS = ["nino_id", "fecha", "peso", "talla", "diagnostico_id", "edad_meses", "imc_z"]
 
 # Dimensions small enough to broadcast, with the row bound checked first.

@@ -33,8 +33,8 @@ def child_history(cleaned: DataFrame) -> DataFrame:
     latest = F.max(F.struct(config.FILE_SEQ, config.ROW_SEQ, config.LEVEL))
     return cleaned.groupBy(config.CHILD_ID).agg(
         F.count("*").cast("bigint").alias("visits"),
-        F.count_distinct(config.FILE_SEQ).cast("bigint").alias("files"),
-        F.count_distinct(config.BIRTH_DATE).cast("bigint").alias("birth_dates"),
+        F.size(F.collect_set(config.FILE_SEQ)).cast("bigint").alias("files"),
+        F.size(F.collect_set(config.BIRTH_DATE)).cast("bigint").alias("birth_dates"),
         _sorted_distinct(config.LEVEL).alias("levels"),
         latest[config.LEVEL].alias("latest_level"),
         latest[config.FILE_SEQ].cast("int").alias("latest_file_seq"),
@@ -186,13 +186,8 @@ def rejected_by_centre(cleaned: DataFrame) -> DataFrame:
     id form the null-centre group.  This is the feedback a centre needs to fix
     its exports.
     """
-    rejects = reject_rows(cleaned).select(config.FILE_SEQ, config.ROW_SEQ, "reasons")
-    with_centre = rejects.join(
-        cleaned.select(config.FILE_SEQ, config.ROW_SEQ, config.CENTRE_ID),
-        [config.FILE_SEQ, config.ROW_SEQ],
-    )
     return (
-        with_centre.select(config.CENTRE_ID, config.FILE_SEQ, F.explode("reasons").alias("reason"))
+        reject_rows(cleaned, config.CENTRE_ID).select(config.CENTRE_ID, config.FILE_SEQ, F.explode("reasons").alias("reason"))
         .groupBy(config.CENTRE_ID, "reason")
         .agg(
             F.count("*").cast("bigint").alias("rows"),

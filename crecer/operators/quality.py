@@ -53,18 +53,6 @@ def file_value_counts(visits: DataFrame, columns=None) -> DataFrame:
     )
 
 
-def empty_columns(df: DataFrame, columns=None) -> list[str]:
-    """Columns whose values are all null, found with one aggregation pass."""
-    columns = df.columns if columns is None else columns
-    counts = df.agg(*[F.count(F.col(c)).alias(c) for c in columns]).first()
-    return [c for c in columns if counts[c] == 0]
-
-
-def drop_empty_columns(df: DataFrame, columns=None) -> DataFrame:
-    """The frame without its all-null columns (one count per column, then a drop)."""
-    return df.drop(*empty_columns(df, columns))
-
-
 def distinct_row_keys(visits: DataFrame, *extra: str) -> DataFrame:
     """One row per distinct landed row, as its lineage key plus ``extra`` columns.
 

@@ -30,8 +30,9 @@ def _reject_checks() -> list[tuple[str, F.Column]]:
     ]
 
 
-def reject_rows(cleaned: DataFrame) -> DataFrame:
-    """Cleaned visits the store cannot key, with their reasons in fixed order."""
+def reject_rows(cleaned: DataFrame, *extra: str) -> DataFrame:
+    """Cleaned visits the store cannot key, with their reasons in fixed order
+    and the ``extra`` columns."""
     checks = _reject_checks()
     any_bad = checks[0][1]
     for _, cond in checks[1:]:
@@ -40,7 +41,7 @@ def reject_rows(cleaned: DataFrame) -> DataFrame:
         F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), lambda r: r.isNotNull()
     )
     return cleaned.where(any_bad).select(
-        *config.LINEAGE, config.CHILD_ID, reasons.alias("reasons")
+        *config.LINEAGE, config.CHILD_ID, *extra, reasons.alias("reasons")
     )
 
 
@@ -166,14 +167,17 @@ BATCH_ROWS = {
 # --- upsert ----------------------------------------------------------------
 
 
-def upsert(stored: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+def upsert(
+    stored: DataFrame, rows: DataFrame, keys: list[str], batch_keys: DataFrame | None = None
+) -> DataFrame:
     """Stored rows whose key the batch lacks, plus the batch rows.
 
     ``rows`` holds one row per key.  Keys compare exactly (text or value) and
     null-safely, so a batch row with a null key part replaces the stored row
     with the same null and merging a batch twice still changes nothing.
+    ``batch_keys`` may name the keys of ``rows`` in a cheaper way, repeats allowed.
     """
-    batch_keys = rows.select(*[F.col(k).alias(f"__key_{k}") for k in keys])
+    batch_keys = (rows if batch_keys is None else batch_keys).select(*[F.col(k).alias(f"__key_{k}") for k in keys])
     cond = None
     for k in keys:
         eq = stored[k].eqNullSafe(batch_keys[f"__key_{k}"])

@@ -10,7 +10,7 @@ from crecer.plans.common import Run
 
 
 def child_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.child_history(Run(spark, data_dir, "child_history").cleaned)
+    return audits.child_history(Run(spark, data_dir, "child_history").unfilled)
 
 
 def level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,11 +19,11 @@ def level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def centre_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.centre_attribute_conflicts(Run(spark, data_dir, "centre_attribute_conflicts").cleaned)
+    return audits.centre_attribute_conflicts(Run(spark, data_dir, "centre_attribute_conflicts").unfilled)
 
 
 def parish_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.parish_code_conflicts(Run(spark, data_dir, "parish_code_conflicts").cleaned)
+    return audits.parish_code_conflicts(Run(spark, data_dir, "parish_code_conflicts").unfilled)
 
 
 def child_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,16 +36,16 @@ def measurement_key_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def levels_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.levels_by_file(Run(spark, data_dir, "levels_by_file").cleaned)
+    return audits.levels_by_file(Run(spark, data_dir, "levels_by_file").unfilled)
 
 
 def category_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.category_by_level(Run(spark, data_dir, "category_by_level").cleaned)
+    return audits.category_by_level(Run(spark, data_dir, "category_by_level").unfilled)
 
 
 def rejected_by_centre(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.rejected_by_centre(Run(spark, data_dir, "rejected_by_centre").cleaned)
+    return audits.rejected_by_centre(Run(spark, data_dir, "rejected_by_centre").unfilled)
 
 
 def centre_level_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.centre_level_trend(Run(spark, data_dir, "centre_level_trend").cleaned)
+    return audits.centre_level_trend(Run(spark, data_dir, "centre_level_trend").unfilled)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from crecer import config
 from crecer.operators import cleaning, quality, snowflake
 from crecer.session import new_run_dir
+from crecer.sources.store import SnapshotStore
 from crecer.sources.tables import Tables
 
 
@@ -37,14 +38,19 @@ class Run:
         raw: DataFrame | None = None,
         files: DataFrame | None = None,
         landing_pattern: str = config.LANDING_FOLDER_PATTERN,
+        store: str | None = None,
     ):
         """``raw`` and ``files`` replace the folder's landed rows and workbook
         catalogue, for runs that read the workbooks themselves;
-        ``landing_pattern`` matches the folders whose workbooks are loaded."""
+        ``landing_pattern`` matches the folders whose workbooks are loaded.
+        ``store`` is the folder of a snapshot store that outlives the run: loads
+        continue from its newest snapshot and publish there, reports read it."""
         self.spark = spark
         self.landing_pattern = landing_pattern
         self.inputs = Tables(spark, data_dir)
         self.dir = new_run_dir(spark, job)
+        self.lasting = store is not None
+        self.store = SnapshotStore(spark, store or self.path("store"))
         if raw is not None:
             self.raw = raw
         if files is not None:
@@ -64,6 +70,11 @@ class Run:
     def files(self) -> DataFrame:
         return self.inputs.workbook_files()
 
+    @property
+    def stored(self) -> Tables:
+        """The stored tables as last published, or the folder's before the first load."""
+        return (self.store.tables() if self.lasting else None) or self.inputs
+
     @cached_property
     def status(self) -> DataFrame:
         """Per-file status table, persisted."""
@@ -77,6 +88,12 @@ class Run:
             cleaning.clean_visits(self.raw, self.status, stage=self.persist), "clean_visits"
         )
 
+    @cached_property
+    def unfilled(self) -> DataFrame:
+        """Cleaned visits whose missing measurements are left null; not persisted,
+        so a job reads only the columns it needs."""
+        return cleaning.clean_before_imputation(cleaning.only_ok_files(self.raw, self.status))
+
     @cached_property
     def rejects(self) -> DataFrame:
         """Cleaned visits the store cannot key, persisted with their reasons."""

@@ -18,17 +18,13 @@ from pyspark.sql import functions as F
 
 from crecer import config, schemas
 from crecer.operators import quality, snowflake
-from crecer.operators.ordering import dedup_keep_last
 from crecer.plans.common import Run
+from crecer.session import new_run_dir
 from crecer.sources import workbooks
 from crecer.sources.store import SnapshotStore
 from crecer.sources.tables import Tables, empty_snowflake
 
 
-def _store(run: Run) -> SnapshotStore:
-    return SnapshotStore(run.spark, run.path("store"))
-
-
 def _merge_and_publish(
     run: Run,
     stored: dict[str, DataFrame],
@@ -49,12 +45,25 @@ def _ok_file_seqs(run: Run) -> list[int]:
     return [r["file_seq"] for r in rows]
 
 
-def merge_all(run: Run, stored: dict[str, DataFrame], label: str) -> Tables:
-    """Merge the whole landed batch into ``stored`` and publish one snapshot."""
+def merge_all(
+    run: Run, stored: dict[str, DataFrame], label: str, max_files: int | None = None
+) -> Tables:
+    """Merge the landed files that the run's store has not committed yet into
+    ``stored`` and publish one snapshot; with no such file nothing changes.
+
+    ``max_files`` takes only the first of them, in arrival order.
+    """
+    committed = run.store.committed_file_seqs()
+    pending = run.ok_files().join(committed, F.col("file_seq") == F.col(config.FILE_SEQ), "left_anti")
+    pending = pending.orderBy("file_seq")
+    seqs = [r["file_seq"] for r in (pending if max_files is None else pending.limit(max_files)).select("file_seq").collect()]
+    if not seqs and run.store.latest() is not None:
+        return run.store.tables()
     run.rejects  # written before anything is loaded
-    return _merge_and_publish(
-        run, stored, run.batch, run.ok_files(), _store(run), label, _ok_file_seqs(run)
-    )
+    files, batch = run.ok_files(), run.batch
+    if max_files is not None or run.lasting:
+        files, batch = files.where(F.col("file_seq").isin(seqs)), batch.where(F.col(config.FILE_SEQ).isin(seqs))
+    return _merge_and_publish(run, stored, batch, files, run.store, label, seqs)
 
 
 def load_snowflake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,10 +73,17 @@ def load_snowflake(spark: SparkSession, data_dir: str) -> DataFrame:
     return snowflake.fact_output(tables.stored(config.MEASUREMENTS))
 
 
-def incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed batch merged into the stored snowflake; returns the measurements."""
-    run = Run(spark, data_dir, "incremental_merge")
-    tables = merge_all(run, run.inputs.snowflake(), "merge landed batch")
+def incremental_merge(
+    spark: SparkSession, data_dir: str, store: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """The landed batch merged into the stored snowflake; returns the measurements.
+
+    Given the path of a ``store``, the load continues from its newest snapshot,
+    takes only files it has not committed (the first ``max_files`` of them) and
+    publishes there, for reports and later loads to read.
+    """
+    run = Run(spark, data_dir, "incremental_merge", store=store)
+    tables = merge_all(run, run.stored.snowflake(), "merge landed batch", max_files)
     return snowflake.fact_output(tables.stored(config.MEASUREMENTS))
 
 
@@ -188,7 +204,7 @@ def file_counts(store: SnapshotStore) -> DataFrame:
 def load_files_one_at_a_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files applied one by one in arrival order onto the stored snowflake."""
     run = Run(spark, data_dir, "load_files_one_at_a_time")
-    store = _store(run)
+    store = run.store
     run.rejects
     load_pending_files(run, store, run.inputs.snowflake())
     head = store.tables()
@@ -199,17 +215,16 @@ def load_files_one_at_a_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A file-by-file load stopped halfway, then restarted to completion.
 
-    The first call applies half of the files and stops; the restart reads the
-    commit log, skips the committed files and applies the rest.
+    The first run applies half of the files and stops.  The second knows only the
+    folders: it opens the store anew, reads its commit log, skips the committed
+    files and applies the rest.
     """
-    run = Run(spark, data_dir, "resume_after_stop")
-    store = _store(run)
-    run.rejects
-    base = run.inputs.snowflake()
-    total = len(_ok_file_seqs(run))
-    load_pending_files(run, store, base, max_files=total // 2)
-    load_pending_files(run, store, base)
-    head = store.tables()
+    place = f"{new_run_dir(spark, 'resume_after_stop')}/store"
+    first = Run(spark, data_dir, "load_until_stop", store=place)
+    load_pending_files(first, first.store, first.inputs.snowflake(), max_files=len(_ok_file_seqs(first)) // 2)
+    again = Run(spark, data_dir, "resume_after_stop", store=place)
+    load_pending_files(again, again.store, again.inputs.snowflake())
+    head = again.store.tables()
     tables = head if head is not None else Tables(spark, data_dir)
     return snowflake.fact_output(tables.stored(config.MEASUREMENTS))
 
@@ -221,7 +236,11 @@ def run_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_from_landing(
-    spark: SparkSession, landing_root: str, stored_dir: str, order: DataFrame | None = None
+    spark: SparkSession,
+    landing_root: str,
+    stored_dir: str,
+    order: DataFrame | None = None,
+    store: str | None = None,
 ) -> DataFrame:
     """Load every workbook under the landing root into the stored snowflake.
 
@@ -231,14 +250,15 @@ def load_from_landing(
     rows.  The catalogue, the landed rows and the per-file report are written
     to the run folder; the eight tables to a new snapshot.  Processing order
     is ``order`` (``rel_path`` under the root, ``file_seq``) when given, else
-    by folder, then file name.
+    by folder, then file name; workbooks that ``order`` lacks come last.  The
+    tables are published in ``store``, where reports can read them.  There, a
+    file number that is already committed counts as loaded.
     """
-    run = Run(spark, stored_dir, "load_from_landing")
+    run = Run(spark, stored_dir, "load_from_landing", store=store)
     root = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "", landing_root.rstrip("/"))
     pattern = "^" + re.escape(root) + "/[^/]+$"
-    files, sheets = workbooks.catalogue(spark, landing_root, pattern, order)
-    sheets = run.persist(sheets, "sheets")
-    files = run.persist(files, "workbook_files")
+    sheets = run.persist(workbooks.read_landing(spark, landing_root), "sheets")
+    files = run.persist(workbooks.catalogue(spark, landing_root, pattern, sheets, order), "workbook_files")
     landed = workbooks.land_sheet_rows(sheets, files.where(F.col("file_seq").isNotNull()))
     run.raw = run.persist(landed, "visit_rows")
     run.files = files
@@ -248,14 +268,13 @@ def load_from_landing(
 
 def full_load_report(run: Run) -> DataFrame:
     """Merge the run's landed batch into its stored tables; report per file."""
-    tables = merge_all(run, run.inputs.snowflake(), "full load")
+    tables = merge_all(run, run.stored.snowflake(), "full load")
     counts = run.spark.read.parquet(f"{tables.root}/upsert_counts")
     raw_rows = quality.distinct_row_keys(run.raw).groupBy(F.col(config.FILE_SEQ).alias("file_seq")).agg(
         F.count("*").alias("raw_rows")
     )
-    deduped = dedup_keep_last(run.raw).groupBy(F.col(config.FILE_SEQ).alias("file_seq")).agg(
-        F.count("*").alias("deduped_rows")
-    )
+    visits = run.raw.groupBy(F.col(config.FILE_SEQ).alias("file_seq"), config.CHILD_ID, config.BIRTH_DATE).count()
+    deduped = visits.groupBy("file_seq").agg(F.count("*").alias("deduped_rows"))
     cleaned = run.cleaned.groupBy(F.col(config.FILE_SEQ).alias("file_seq")).agg(
         F.count("*").alias("cleaned_rows")
     )

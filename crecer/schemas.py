@@ -7,7 +7,6 @@ view of the same tables (``REPORT_FIELDS``), under a few different names.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    ArrayType,
     DateType,
     DoubleType,
     IntegerType,
@@ -31,38 +30,6 @@ RAW_VISITS = _struct(
     *[(c, StringType()) for c in config.REQUIRED_COLUMNS],
 )
 
-CLEANED_VISITS = _struct(
-    (config.SOURCE_FILE, StringType()),
-    (config.FILE_SEQ, IntegerType()),
-    (config.ROW_SEQ, LongType()),
-    ("PCTE_IDE", StringType()),
-    ("PCTE_SEXO", StringType()),
-    ("PCTE_FEC_NAC", DateType()),
-    ("PCTE_ANIOS_EN_MESES", DoubleType()),
-    ("PCTE_PESO", DoubleType()),
-    ("PCTE_TALLA", DoubleType()),
-    ("PCTE_ULT_IMC_EDAD_Z", DoubleType()),
-    ("PCTE_CAT_PESO_EDAD_Z", StringType()),
-    ("PCTE_CAT_IMC_EDAD_Z", StringType()),
-    ("PCTE_CAT_PESO_LONGTALLA_Z", StringType()),
-    ("ATEMED_CIE10", StringType()),
-    ("ATEMED_DES_CIE10", StringType()),
-    ("ENT_COD_PROV", StringType()),
-    ("ENT_DES_PROV", StringType()),
-    ("ENT_COD_CANT", StringType()),
-    ("ENT_DES_CANT", StringType()),
-    ("ENT_COD_PARR", StringType()),
-    ("ENT_DES_PARR", StringType()),
-    ("ENT_DES_TIP_PARR", StringType()),
-    ("ENT_ID", LongType()),
-    ("ENT_RUC", StringType()),
-    ("ENT_NOM", StringType()),
-    ("ENT_SIM_TIP_EST", StringType()),
-    ("ENT_DES_TIP_EST", StringType()),
-    (config.AGE_BAND, StringType()),
-    (config.LEVEL, StringType()),
-)
-
 # The snowflake as the loader stores it.
 STORED = {
     config.MEASUREMENTS: _struct(
@@ -158,14 +125,3 @@ REPORT_RENAMES = {
     (config.CHILDREN, "fecha_nacimiento"): "fecha_nac",
     (config.AGE_BANDS, "nombre"): "descripcion",
 }
-
-DETAIL_STRUCT = _struct(
-    ("nino_id", StringType()),
-    ("fecha", DateType()),
-    ("peso", DoubleType()),
-    ("talla", DoubleType()),
-    ("diagnostico_id", StringType()),
-    ("edad_meses", IntegerType()),
-    ("imc_z", DoubleType()),
-)
-DETAIL_LIST = ArrayType(DETAIL_STRUCT, True)

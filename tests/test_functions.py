@@ -11,7 +11,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from crecer import config
-from crecer.operators.quality import drop_empty_columns, empty_columns
 from crecer.functions import (
     age_band,
     classify_keywords,
@@ -120,10 +119,3 @@ def test_months_elapsed(spark):
 def test_truncate_and_digits(spark):
     assert _map(spark, [7.5, -7.5, 3e10, None], truncate_to_int, "double") == [7, -7, None, None]
     assert _map(spark, ["010150", "01a", " 1", None], digits_to_long) == [10150, None, None, None]
-
-
-def test_drop_empty_columns(spark):
-    df = spark.createDataFrame([(1, None, "a"), (2, None, None)], "a int, b string, c string")
-    assert empty_columns(df) == ["b"]
-    assert drop_empty_columns(df).columns == ["a", "c"]
-    assert drop_empty_columns(df.limit(0)).columns == []

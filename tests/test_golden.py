@@ -76,10 +76,11 @@ def golden(spark):
     batch = snowflake.keyable(cleaned)
     merged = snowflake.merge_snowflake(stored, batch)
     views = {n: declared_view(n, merged[n]) for n in config.SNOWFLAKE_TABLES if n != config.CENTRES}
-    table = cohorts.cohort_table(cohorts.enrich(views))
+    enriched = cohorts.enrich(views)
+    table = cohorts.cohort_table(enriched)
     return {
         "status": status, "cleaned": cleaned, "rejects": snowflake.reject_rows(cleaned),
-        "merged": merged, "cohorts": table,
+        "merged": merged, "enriched": enriched, "cohorts": table,
         "counts": snowflake.upsert_counts(batch, stored[config.MEASUREMENTS], status),
     }
 
@@ -134,12 +135,12 @@ def test_cohorts(golden):
 def test_summaries(golden):
     table = golden["cohorts"]
     assert cohorts.cohort_count(table).first()["cohorts"] == 4
-    assert cohorts.avg_cohort_size(table).first()[0] == 1.5
+    assert cohorts.avg_cohort_size(cohorts.cohort_sizes(table)).first()[0] == 1.5
     by_level = {r["idnivel"]: r["count"] for r in cohorts.cohorts_by_level(table).collect()}
     assert by_level == {"00MOD": 2, "00LEV": 1, "00SEV": 1}
     by_sex = [(r["rank"], r["sexo"], r["count"]) for r in cohorts.ranked_sexes(cohorts.cohorts_by_sex(table)).collect()]
     assert by_sex == [(1, "Mujer", 3), (2, "Hombre", 1)]
     top = [(r["rank"], r["idnivel"]) for r in cohorts.top_levels(cohorts.cohorts_by_level(table), k=2).collect()]
     assert top == [(1, "00MOD"), (2, "00LEV")]
-    preview = cohorts.cohort_preview(table, 3).collect()
+    preview = cohorts.cohort_preview(golden["enriched"], 3).collect()
     assert [r["idnivel"] for r in preview] == ["00LEV", "00MOD", "00MOD"]

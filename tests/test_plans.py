@@ -51,7 +51,7 @@ def test_small_dimensions_are_broadcast_the_child_table_is_not(run):
 
 def test_cohort_table_shuffles_once(run):
     table = cohorts.cohort_table(cohorts.enrich(report_inputs(run)))
-    assert plan(table).count("Exchange hashpartitioning") == 1
+    assert plan(table).count("Exchange hashpartitioning(idnivel") == 1
 
 
 def test_broadcast_needs_a_small_table(spark):

@@ -6,6 +6,7 @@ import os
 import tempfile
 
 from compare import rows_of_spark
+from crecer.plans import load, report
 from crecer import config
 from crecer.operators import snowflake
 from crecer.plans import load
@@ -45,3 +46,21 @@ def test_stop_mid_file_then_resume(spark, sf_small):
     counts = {r["_file_seq"]: (r["inserted"], r["updated"]) for r in load.file_counts(store).collect()}
     whole = snowflake.upsert_counts(run.batch, base[config.MEASUREMENTS], run.ok_files())
     assert counts == {r["_file_seq"]: (r["inserted"], r["updated"]) for r in whole.collect()}
+
+
+def test_reports_and_later_loads_continue_from_the_store(spark, sf_small, tmp_path):
+    """Two loads that share only a folder publish what one load of all files does."""
+    place = str(tmp_path / "store")
+    load.incremental_merge(spark, sf_small, place, max_files=5)
+    half = report.cohort_count(spark, sf_small, place).first()[0]
+    in_two = rows_of_spark(load.incremental_merge(spark, sf_small, place))
+    assert in_two == rows_of_spark(load.incremental_merge(spark, sf_small))
+    assert report.cohort_count(spark, sf_small, place).first()[0] > half
+    commits = SnapshotStore(spark, place).commits().count()
+    load.incremental_merge(spark, sf_small, place)  # no new files: nothing changes
+    assert SnapshotStore(spark, place).commits().count() == commits == 2
+
+
+def test_counting_cohorts_builds_no_lists(spark, sf_small):
+    for job in (report.cohort_count, report.avg_cohort_size, report.cohorts_by_level, report.top_levels, report.ranked_sexes):
+        assert "collect_list" not in job(spark, sf_small)._jdf.queryExecution().toString()

@@ -33,7 +33,7 @@ def _book(sheet_rows: str, shared: list[str], date1904: bool) -> bytes:
         '<Relationship Id="rId8" Type="worksheet" Target="worksheets/other.xml"/></Relationships>',
         "xl/sharedStrings.xml": f"<sst {NS}>{sst}</sst>",
         "xl/styles.xml": f'<styleSheet {NS}><numFmts><numFmt numFmtId="170" formatCode="dd/mm/yyyy"/></numFmts>'
-        '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="170"/><xf numFmtId="2"/></cellXfs></styleSheet>',
+        '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="170"/><xf numFmtId="2"/><xf numFmtId="20"/></cellXfs></styleSheet>',
         "xl/worksheets/data.xml": f"<worksheet {NS}><sheetData>{sheet_rows}</sheetData></worksheet>",
         "xl/worksheets/other.xml": f'<worksheet {NS}><sheetData><row r="1"><c r="A1"><v>9</v></c></row></sheetData></worksheet>',
     }
@@ -104,3 +104,35 @@ def test_helpers():
     assert workbooks.serial_to_date(61, False) == dt.date(1900, 3, 1)
     assert workbooks.serial_to_date(0, True) == dt.date(1904, 1, 1)
     assert workbooks.number_text("12.0") == "12" and workbooks.number_text("1.5E2") == "150"
+
+
+def test_rows_without_number_iso_dates_and_times(spark):
+    rows = (
+        "<row><c t=\"inlineStr\"><is><t>PCTE_FEC_NAC</t></is></c><c t=\"inlineStr\"><is><t>PCTE_PESO</t></is></c></row>"
+        '<row><c t="d"><v>2021-03-04T00:00:00</v></c><c s="4"><v>0.5</v></c></row>'
+    )
+    (row,) = [r for r in _read(spark, {"a.xlsx": _book(rows, [], False)}) if r["kind"] == "row"]
+    assert (row[config.ROW_SEQ], row["PCTE_FEC_NAC"], row["PCTE_PESO"]) == (2, "2021-03-04", "0.5")
+
+
+def test_file_that_fails_late_lands_no_rows(spark, monkeypatch):
+    """The damage is made up: the sheet ends in the middle of a row."""
+    head = '<row r="1"><c r="A1" t="inlineStr"><is><t>PCTE_IDE</t></is></c></row>'
+    body = "".join(f'<row r="{i}"><c r="A{i}"><v>{i}</v></c></row>' for i in range(2, workbooks.CHUNK_ROWS + 50))
+    books = {"good.xlsx": _book(head + body, [], False), "bad.xlsx": _book(f"{head}{body}<row><c>", [], False)}
+    files = spark.createDataFrame(list(books.items()), "path string, content binary")
+    sheets = workbooks.read_first_sheets(files).cache()
+    assert sheets.where("path = 'bad.xlsx' and kind = 'row'").count() >= workbooks.CHUNK_ROWS - 1
+    order = spark.createDataFrame([("good.xlsx", "good.xlsx", 1), ("bad.xlsx", "bad.xlsx", 2)], "path string, file_name string, file_seq int")
+    landed = workbooks.land_sheet_rows(sheets, order)
+    assert {(r[0], r[1]) for r in landed.groupBy(config.FILE_SEQ).count().collect()} == {(1, workbooks.CHUNK_ROWS + 48)}
+
+
+def test_workbooks_missing_from_the_order_come_last(spark, tmp_path):
+    for name in ("b", "a", "c"):
+        (tmp_path / "m").mkdir(exist_ok=True)
+        (tmp_path / "m" / f"{name}.xlsx").write_bytes(_sample(False))
+    sheets = workbooks.read_landing(spark, str(tmp_path))
+    order = spark.createDataFrame([("m/c.xlsx", 7)], "rel_path string, file_seq int")
+    files = workbooks.catalogue(spark, str(tmp_path), f"^{tmp_path}/[^/]+$", sheets, order)
+    assert {r["file_name"]: r["file_seq"] for r in files.collect()} == {"c.xlsx": 7, "a.xlsx": 8, "b.xlsx": 9}
