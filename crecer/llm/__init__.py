@@ -1,0 +1 @@
+"""Preparing text corpora for language-model training."""
