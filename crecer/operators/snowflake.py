@@ -163,6 +163,15 @@ BATCH_ROWS = {
     config.LEVELS: level_rows,
 }
 
+BATCH_KEYS = {
+    config.MEASUREMENTS: {
+        "nino_id": config.CHILD_ID,
+        "diagnostico_id": config.DIAGNOSIS_CODE,
+        "fecha": config.BIRTH_DATE,
+    },
+    config.CHILDREN: {"_id": config.CHILD_ID},
+}
+
 
 # --- upsert ----------------------------------------------------------------
 
@@ -194,7 +203,9 @@ def merge_snowflake(stored: dict[str, DataFrame], batch: DataFrame) -> dict[str,
         rows = build(batch).select(
             *[F.col(f.name).cast(f.dataType).alias(f.name) for f in table_schema.fields]
         )
-        merged[name] = upsert(stored[name], rows, schemas.STORED_KEYS[name])
+        # The keys of the two large tables need no ranking, only the rows do.
+        keys = batch.select(*[F.col(c).alias(k) for k, c in BATCH_KEYS[name].items()]) if name in BATCH_KEYS else None
+        merged[name] = upsert(stored[name], rows, schemas.STORED_KEYS[name], keys)
     return merged
 
 
