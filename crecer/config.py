@@ -40,6 +40,7 @@ CANTON_CODE = "ENT_COD_CANT"
 PARISH_CODE = "ENT_COD_PARR"
 CENTRE_ID = "ENT_ID"
 CENTRE_TAX_ID = "ENT_RUC"
+VISIT_DATE = "ATEMED_FECHA"  # comes in a table of its own, by sheet row
 
 # Measurements parsed as numbers and filled with the file median.
 NUMERIC_COLUMNS = [AGE, WEIGHT, HEIGHT, ZSCORE]

@@ -761,6 +761,85 @@ SELECT ENT_ID, _file_seq, NIVEL_CATEGORIZADO,
 FROM cleaned GROUP BY ENT_ID, _file_seq, NIVEL_CATEGORIZADO
 """
 
+_HISTORY = f"""{_LOAD[:-1]},
+days AS (SELECT DISTINCT _file_seq, _row_seq, {_date('ATEMED_FECHA')} AS fecha_visita FROM visit_dates),
+seen AS (
+  SELECT {_CANON.replace("id", "PCTE_IDE")} AS nino_id, d.fecha_visita, CAST(r._file_seq AS INTEGER) AS _file_seq, r._row_seq,
+    {_whole('ENT_ID')} AS centro_id, {_classify(_norm('ATEMED_DES_CIE10'))} AS nivel,
+    {_num('PCTE_PESO')} AS peso, {_num('PCTE_TALLA')} AS talla, {_num('PCTE_ULT_IMC_EDAD_Z')} AS imc_z,
+    {_strip_zeros('ENT_COD_CANT')} AS canton
+  FROM ok_rows r JOIN days d ON d._file_seq = r._file_seq AND d._row_seq = r._row_seq
+),
+daily AS (
+  SELECT * FROM seen
+  WHERE nino_id IS NOT NULL AND fecha_visita IS NOT NULL AND peso IS NOT NULL AND talla IS NOT NULL
+  {_LAST.format(k="nino_id, fecha_visita")}
+),
+history AS (
+  SELECT * EXCLUDE (canton), CAST(fecha_visita - lag(fecha_visita) OVER w AS INTEGER) AS dias,
+    peso - lag(peso) OVER w AS cambio_peso, talla - lag(talla) OVER w AS cambio_talla,
+    imc_z - lag(imc_z) OVER w AS cambio_imc_z,
+    CASE WHEN regexp_full_match(canton, '\\d{{1,3}}') THEN lpad(canton, 4, '0') ELSE canton END AS canton_id
+  FROM daily WINDOW w AS (PARTITION BY nino_id ORDER BY fecha_visita)
+)"""
+GROWTH_HISTORY_SQL = f"{_HISTORY}\nSELECT * EXCLUDE (canton_id) FROM history"
+# An episode starts at a diagnosis that follows none, and ends before the next visit without one.
+MALNUTRITION_EPISODES_SQL = f"""{_HISTORY},
+ill AS (SELECT * FROM history WHERE nivel <> 'NO ESPECIFICADA'),
+ends AS (
+  SELECT i.*, (SELECT min(h.fecha_visita) FROM history h WHERE h.nino_id = i.nino_id
+               AND h.fecha_visita > i.fecha_visita AND h.nivel = 'NO ESPECIFICADA') AS healthy
+  FROM ill i
+)
+SELECT nino_id, min(fecha_visita), max(fecha_visita), count(*),
+  CASE WHEN bool_or(nivel = 'SEVERA') THEN 'SEVERA' WHEN bool_or(nivel = 'MODERADA') THEN 'MODERADA' ELSE 'LEVE' END,
+  (max({{'d': fecha_visita, 'c': centro_id}})).c, healthy
+FROM ends GROUP BY nino_id, healthy
+"""
+MONTHLY_PREVALENCE_SQL = f"""{_HISTORY},
+last AS (
+  SELECT CAST(date_trunc('month', fecha_visita) AS DATE) AS mes, canton_id, nivel FROM history
+  QUALIFY row_number() OVER (PARTITION BY date_trunc('month', fecha_visita), canton_id, nino_id ORDER BY fecha_visita DESC) = 1
+)
+SELECT mes, canton_id, (SELECT max(nombre) FROM cantones c WHERE c._id = canton_id), count(*),
+  count(*) FILTER (nivel = 'SEVERA'), count(*) FILTER (nivel = 'MODERADA'), count(*) FILTER (nivel = 'LEVE'),
+  count(*) FILTER (nivel <> 'NO ESPECIFICADA') / count(*)
+FROM last GROUP BY mes, canton_id
+"""
+OUTDATED_CHILD_LEVELS_SQL = f"""{_HISTORY},
+saved AS (SELECT PCTE_IDE, {_CANON.replace("id", "PCTE_IDE")} AS nino_id, NIVEL_CATEGORIZADO, _file_seq, _row_seq FROM batch {_LAST.format(k="PCTE_IDE")}),
+newest AS (
+  SELECT nino_id, nivel, fecha_visita FROM history WHERE nivel <> 'NO ESPECIFICADA'
+  QUALIFY row_number() OVER (PARTITION BY nino_id ORDER BY fecha_visita DESC) = 1
+)
+SELECT PCTE_IDE, NIVEL_CATEGORIZADO, d.fecha_visita, n.nivel, n.fecha_visita
+FROM saved s JOIN days d ON d._file_seq = s._file_seq AND d._row_seq = s._row_seq JOIN newest n ON n.nino_id = s.nino_id
+WHERE n.fecha_visita > d.fecha_visita AND n.nivel <> NIVEL_CATEGORIZADO
+"""
+WRONG_UNIT_MEASURES_SQL = f"""{_LOAD[:-1]},
+cells AS (
+  SELECT *, 'PCTE_PESO' AS columna, PCTE_PESO AS valor FROM cleaned
+  UNION ALL SELECT *, 'PCTE_TALLA', PCTE_TALLA FROM cleaned
+),
+compared AS (SELECT *, median(valor) OVER (PARTITION BY columna, INTERVALO_EDAD) AS mediana FROM cells)
+SELECT _file_seq, _row_seq, columna, _source_file, PCTE_IDE, ENT_ID, valor, mediana
+FROM compared WHERE valor >= 30 * mediana OR valor <= mediana / 30
+"""
+MERGE_CHILD_IDS_SQL = f"""
+SELECT _id, {_CANON.replace("id", "nino_id")} AS child, diagnostico_id, fecha, parroquia_id, centro_id, edad_meses, peso, talla, imc_z
+FROM mediciones QUALIFY row_number() OVER (PARTITION BY child, diagnostico_id, fecha ORDER BY _id DESC NULLS LAST) = 1
+"""
+_IDS = "idnivel, provincia_id, canton_id, parroquia_id, centro_id, sexo, idintervalo, INTERVALO_EDAD_GRUPO"
+COHORT_CHANGES_SQL = f"""
+WITH both_times AS (
+  SELECT {_IDS}, nino_id, true AS old FROM ({ENRICH_MEASUREMENTS_SQL})
+  UNION ALL SELECT {_IDS}, nino_id, false FROM ({_MERGED.rstrip()},{ENRICH_MERGED} SELECT * FROM enriched)
+)
+SELECT {_IDS}, count(DISTINCT nino_id) FILTER (old), count(DISTINCT nino_id) FILTER (NOT old),
+  count(*) FILTER (old), count(*) FILTER (NOT old)
+FROM both_times GROUP BY {_IDS}
+"""
+
 
 def all_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL, for every job with a fixed answer."""
@@ -826,4 +905,11 @@ def all_sql() -> dict[str, str]:
         "category_by_level": CATEGORY_BY_LEVEL_SQL,
         "rejected_by_centre": REJECTED_BY_CENTRE_SQL,
         "centre_level_trend": CENTRE_LEVEL_TREND_SQL,
+        "growth_history": GROWTH_HISTORY_SQL,
+        "malnutrition_episodes": MALNUTRITION_EPISODES_SQL,
+        "monthly_prevalence": MONTHLY_PREVALENCE_SQL,
+        "outdated_child_levels": OUTDATED_CHILD_LEVELS_SQL,
+        "wrong_unit_measures": WRONG_UNIT_MEASURES_SQL,
+        "merge_child_ids": MERGE_CHILD_IDS_SQL,
+        "cohort_changes": COHORT_CHANGES_SQL,
     }

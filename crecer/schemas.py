@@ -39,7 +39,7 @@ STORED = {
         ("fecha", DateType()),
         ("parroquia_id", StringType()),
         ("centro_id", LongType()),
-        ("edad_meses", IntegerType()),
+        ("edad_meses", DoubleType()),
         ("peso", DoubleType()),
         ("talla", DoubleType()),
         ("imc_z", DoubleType()),
