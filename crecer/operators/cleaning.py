@@ -12,6 +12,8 @@ values, severity classification, per-file median imputation.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,8 +78,16 @@ def clean_before_imputation(raw: DataFrame) -> DataFrame:
     return kept.select(*CLEANED_COLUMNS)
 
 
-def file_medians(pre: DataFrame) -> DataFrame:
-    """Exact per-file medians of age, weight, height and z-score.
+MEDIAN_OF = {
+    config.AGE: "median_age",
+    config.WEIGHT: "median_weight",
+    config.HEIGHT: "median_height",
+    config.ZSCORE: "median_z",
+}
+
+
+def file_medians(pre: DataFrame, columns: Sequence[str] = tuple(MEDIAN_OF)) -> DataFrame:
+    """Exact per-file medians of age, weight, height and z-score, or some of them.
 
     ``median`` keeps one count per distinct value of the file and combines
     partial results map-side, so a large file is not gathered in one task.
@@ -85,10 +95,7 @@ def file_medians(pre: DataFrame) -> DataFrame:
     """
     return pre.groupBy(config.FILE_SEQ).agg(
         F.max(config.SOURCE_FILE).alias(config.SOURCE_FILE),
-        F.median(config.AGE).alias("median_age"),
-        F.median(config.WEIGHT).alias("median_weight"),
-        F.median(config.HEIGHT).alias("median_height"),
-        F.median(config.ZSCORE).alias("median_z"),
+        *[F.median(c).alias(MEDIAN_OF[c]) for c in columns],
     )
 
 
@@ -110,31 +117,22 @@ def approx_file_medians(pre: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
-_MEDIAN_OF = {
-    config.AGE: "median_age",
-    config.WEIGHT: "median_weight",
-    config.HEIGHT: "median_height",
-    config.ZSCORE: "median_z",
-}
-
-
 def impute_medians(pre: DataFrame, medians: DataFrame) -> DataFrame:
     """Fill missing measurements with their file's median; the band stays as it was.
 
-    The medians table has one row per file; the join is left to adaptive
+    Measurements that ``medians`` lacks stay as they are.  The medians table has one row per file; the join is left to adaptive
     execution, which broadcasts it once its real size is known.
     """
-    m = medians.select(config.FILE_SEQ, *_MEDIAN_OF.values())
-    joined = pre.join(m, config.FILE_SEQ, "left")
+    joined = pre.join(medians.drop(config.SOURCE_FILE), config.FILE_SEQ, "left")
     filled = joined.withColumns(
-        {c: F.coalesce(F.col(c), F.col(med)) for c, med in _MEDIAN_OF.items()}
+        {c: F.coalesce(F.col(c), F.col(med)) for c, med in MEDIAN_OF.items() if med in medians.columns}
     )
     return filled.select(*CLEANED_COLUMNS)
 
 
 def imputed_values(pre: DataFrame, medians: DataFrame) -> DataFrame:
     """One row per missing measurement that imputation fills, with its value."""
-    m = medians.select(config.FILE_SEQ, *_MEDIAN_OF.values())
+    m = medians.select(config.FILE_SEQ, *MEDIAN_OF.values())
     joined = pre.join(m, config.FILE_SEQ)
     cells = F.explode(
         F.array(
@@ -144,7 +142,7 @@ def imputed_values(pre: DataFrame, medians: DataFrame) -> DataFrame:
                     F.col(c).alias("value"),
                     F.col(med).alias("imputed"),
                 )
-                for c, med in _MEDIAN_OF.items()
+                for c, med in MEDIAN_OF.items()
             ]
         )
     ).alias("cell")
@@ -173,30 +171,34 @@ def clean_visits(raw: DataFrame, status: DataFrame, stage=None) -> DataFrame:
     it is broadcast after its row count is checked.  The rows before
     imputation feed both the medians and the fill; ``stage(df, name)``, when
     given, writes them once and returns the written table, so the parsing and
-    normalization are not computed twice.
+    normalization are not computed twice.  Only ages and z-scores can be missing
+    here, since visits without a weight or a height are dropped before.
     """
     pre = clean_before_imputation(only_ok_files(raw, status))
     if stage is not None:
         pre = stage(pre, "clean_before_imputation")
-    return impute_medians(pre, file_medians(pre))
+    return impute_medians(pre, file_medians(pre, [config.AGE, config.ZSCORE]))
 
 
-def cleaning_stages(raw: DataFrame, status: DataFrame) -> DataFrame:
-    """Every distinct landed row with the first cleaning stage that removes it.
+def rejection_summary(raw: DataFrame, status: DataFrame) -> DataFrame:
+    """Rows of each file by the first cleaning stage that removes them.
 
     Stages: failed_file, duplicate, missing_key, missing_measure, unclassified,
-    rejected (not keyable by the store), else loaded.  Distinct rows are
-    counted by their (file, sheet row) key; the keep-last pick reads the raw
-    rows, where exact copies tie and are identical.
+    rejected (not keyable by the store), else loaded; those without rows are
+    omitted.  Distinct rows are counted by their (file, sheet row) key.  The
+    duplicates are what a file has beyond the rows its deduplication keeps, so
+    only per-file counts are joined.
     """
     ok = status.where(F.col("status") == "ok").select(
         F.col("file_seq").alias(config.FILE_SEQ), F.lit(True).alias("_ok")
     )
-    ok = broadcast_if_small(ok)
-    keys = raw.select(*config.LINEAGE).dropDuplicates([config.FILE_SEQ, config.ROW_SEQ])
-    kept = dedup_keep_last(coerce_centre_identifiers(raw.join(ok, config.FILE_SEQ, "left_semi")))
-    typed = type_visits(kept)
-    typed_stage = (
+    landed = (
+        raw.groupBy(config.FILE_SEQ, config.ROW_SEQ)
+        .agg(F.max(config.SOURCE_FILE).alias(config.SOURCE_FILE))
+        .groupBy(config.FILE_SEQ)
+        .agg(F.max(config.SOURCE_FILE).alias(config.SOURCE_FILE), F.count("*").alias("_landed"))
+    )
+    stage = (
         F.when(missing_key(), "missing_key")
         .when(missing_measure(), "missing_measure")
         .when(unclassified(), "unclassified")
@@ -208,21 +210,24 @@ def cleaning_stages(raw: DataFrame, status: DataFrame) -> DataFrame:
         )
         .otherwise("loaded")
     )
-    stage_of_kept = typed.select(config.FILE_SEQ, config.ROW_SEQ, typed_stage.alias("_typed_stage"))
+    later = ["missing_key", "missing_measure", "unclassified", "rejected", "loaded"]
+    kept = (
+        type_visits(dedup_keep_last(coerce_centre_identifiers(only_ok_files(raw, status))))
+        .select(config.FILE_SEQ, stage.alias("_stage"))
+        .groupBy(config.FILE_SEQ)
+        .agg(F.count("*").alias("_kept"), *[F.count_if(F.col("_stage") == s).alias(s) for s in later])
+    )
+    duplicates = F.col("_landed") - F.coalesce("_kept", F.lit(0))
+    counts = {
+        "failed_file": F.when(F.col("_ok").isNull(), F.col("_landed")),
+        "duplicate": F.when(F.col("_ok"), duplicates),
+        **{s: F.col(s) for s in later},
+    }
+    cells = F.explode(F.array(*[F.struct(F.lit(s).alias("stage"), n.alias("rows")) for s, n in counts.items()]))
     return (
-        keys.join(ok, config.FILE_SEQ, "left")
-        .join(stage_of_kept, [config.FILE_SEQ, config.ROW_SEQ], "left")
-        .withColumn(
-            "stage",
-            F.when(F.col("_ok").isNull(), "failed_file")
-            .when(F.col("_typed_stage").isNull(), "duplicate")
-            .otherwise(F.col("_typed_stage")),
-        )
+        landed.join(ok, config.FILE_SEQ, "left")
+        .join(kept, config.FILE_SEQ, "left")
+        .select(config.FILE_SEQ, config.SOURCE_FILE, cells.alias("cell"))
+        .select(config.FILE_SEQ, config.SOURCE_FILE, "cell.stage", F.col("cell.rows").cast("bigint").alias("rows"))
+        .where("rows > 0")
     )
-
-
-def rejection_summary(stages: DataFrame) -> DataFrame:
-    """Rows removed per file and stage (stages with no rows are omitted)."""
-    return stages.groupBy(config.FILE_SEQ, "stage").agg(
-        F.max(config.SOURCE_FILE).alias(config.SOURCE_FILE), F.count("*").alias("rows")
-    ).select(config.FILE_SEQ, config.SOURCE_FILE, "stage", F.col("rows").cast("bigint"))

@@ -195,16 +195,25 @@ def upsert(
     return untouched.unionByName(rows.select(*stored.columns))
 
 
+def batch_tables(batch: DataFrame) -> dict[str, DataFrame]:
+    """The rows that one batch writes to each of the eight tables, one per key."""
+    return {
+        name: build(batch).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.STORED[name].fields])
+        for name, build in BATCH_ROWS.items()
+    }
+
+
+def batch_keys(batch: DataFrame, name: str) -> DataFrame:
+    """The keys that a batch writes to one of the two large tables, repeats included."""
+    return batch.select(*[F.col(c).alias(k) for k, c in BATCH_KEYS[name].items()])
+
+
 def merge_snowflake(stored: dict[str, DataFrame], batch: DataFrame) -> dict[str, DataFrame]:
     """All eight tables upserted with one batch."""
     merged = {}
-    for name, build in BATCH_ROWS.items():
-        table_schema = schemas.STORED[name]
-        rows = build(batch).select(
-            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in table_schema.fields]
-        )
+    for name, rows in batch_tables(batch).items():
         # The keys of the two large tables need no ranking, only the rows do.
-        keys = batch.select(*[F.col(c).alias(k) for k, c in BATCH_KEYS[name].items()]) if name in BATCH_KEYS else None
+        keys = batch_keys(batch, name) if name in BATCH_KEYS else None
         merged[name] = upsert(stored[name], rows, schemas.STORED_KEYS[name], keys)
     return merged
 

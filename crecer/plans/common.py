@@ -88,6 +88,11 @@ class Run:
             cleaning.clean_visits(self.raw, self.status, stage=self.persist), "clean_visits"
         )
 
+    @cached_property
+    def cleaned_by_file(self) -> DataFrame:
+        """Cleaned visits, persisted in file order, so that reading one file skips the rest."""
+        return self.persist(self.cleaned.repartitionByRange(config.FILE_SEQ, config.ROW_SEQ), "clean_visits_by_file")
+
     @cached_property
     def unfilled(self) -> DataFrame:
         """Cleaned visits whose missing measurements are left null; not persisted,

@@ -39,4 +39,4 @@ def column_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file, how many distinct landed rows each cleaning stage removed."""
     run = Run(spark, data_dir, "rejection_summary")
-    return cleaning.rejection_summary(cleaning.cleaning_stages(run.raw, run.status))
+    return cleaning.rejection_summary(run.raw, run.status)

@@ -2,8 +2,8 @@
 
 The batch path merges every landed file at once: one set-based upsert per
 table, all eight tables written to a new snapshot and then committed.  The
-file-by-file path applies files in arrival order and commits a snapshot per
-file, recording the file in the commit log, so a stopped load resumes by
+file-by-file path applies files in arrival order and commits each file's own
+rows, recording the file in the commit log, so a stopped load resumes by
 skipping committed files and never applies a file twice.  Both paths give
 the same tables, since per-file cleaning steps already partition by file and
 the latest row per key wins in either.
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from crecer import config, schemas
 from crecer.operators import quality, snowflake
+from crecer.operators.ordering import broadcast_if_small
 from crecer.plans.common import Run
 from crecer.session import new_run_dir
 from crecer.sources import workbooks
@@ -25,19 +26,36 @@ from crecer.sources.store import SnapshotStore
 from crecer.sources.tables import Tables, empty_snowflake
 
 
-def _merge_and_publish(
-    run: Run,
-    stored: dict[str, DataFrame],
+MAX_CHANGES = 30  # commits of changed rows that readers combine before a whole snapshot is written
+
+
+def publish_batch(
+    store: SnapshotStore,
+    base: dict[str, DataFrame],
     batch: DataFrame,
     ok_files: DataFrame,
-    store: SnapshotStore,
     label: str,
     file_seqs: list[int],
-) -> Tables:
-    merged = snowflake.merge_snowflake(stored, batch)
-    counts = snowflake.upsert_counts(batch, stored[config.MEASUREMENTS], ok_files)
-    snapshot = store.publish(merged, label, file_seqs, extra={"upsert_counts": counts})
-    return store.tables(snapshot)
+    **side,
+) -> None:
+    """Apply one small batch to the store's tables (before its first commit: to ``base``).
+
+    Only the rows the batch writes are stored.  The first commit, and each one
+    that finds ``MAX_CHANGES`` such commits, writes the whole tables instead.
+    ``side`` goes to ``SnapshotStore.publish``.
+    """
+    head = store.tables()
+    whole = head is None or len(head.changes) >= MAX_CHANGES
+    if whole:
+        rows = snowflake.merge_snowflake(base if head is None else head.snowflake(), batch)
+    else:
+        rows = snowflake.batch_tables(batch)
+    # Counting needs only the stored keys that the batch writes too, so the store is not shuffled.
+    known = base[config.MEASUREMENTS] if head is None else head.keys(config.MEASUREMENTS)
+    written = broadcast_if_small(snowflake.batch_keys(batch, config.MEASUREMENTS).distinct())
+    counts = snowflake.upsert_counts(batch, known.join(written, config.MEASUREMENT_KEY, "left_semi"), ok_files)
+    extra = {"upsert_counts": counts, **side.pop("extra", {})}
+    store.publish(rows, label, file_seqs, extra=extra, changes_only=not whole, **side)
 
 
 def _ok_file_seqs(run: Run) -> list[int]:
@@ -63,7 +81,10 @@ def merge_all(
     files, batch = run.ok_files(), run.batch
     if max_files is not None or run.lasting:
         files, batch = files.where(F.col("file_seq").isin(seqs)), batch.where(F.col(config.FILE_SEQ).isin(seqs))
-    return _merge_and_publish(run, stored, batch, files, run.store, label, seqs)
+    merged = snowflake.merge_snowflake(stored, batch)
+    counts = snowflake.upsert_counts(batch, stored[config.MEASUREMENTS], files)
+    run.store.publish(merged, label, seqs, extra={"upsert_counts": counts})
+    return run.store.tables()
 
 
 def load_snowflake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,9 +183,9 @@ def load_pending_files(
 ) -> int:
     """Apply not-yet-committed ok files one at a time, in arrival order.
 
-    Each file is merged into the newest committed snapshot (or ``base`` when
-    none exists) and committed with its own snapshot.  A snapshot whose commit
-    never happened is ignored, so a file stopped mid-write is redone.
+    Each file is merged into the newest committed tables (or ``base`` when
+    there are none) and committed by itself.  A snapshot whose commit never
+    happened is ignored, so a file stopped mid-write is redone.
     ``max_files`` bounds how many files this call applies (None: all).
     Returns the number of files applied.
     """
@@ -172,33 +193,20 @@ def load_pending_files(
     pending = [s for s in _ok_file_seqs(run) if s not in committed]
     if max_files is not None:
         pending = pending[:max_files]
-    cleaned = run.cleaned
     for seq in pending:
-        head = store.tables()
-        stored = base if head is None else head.snowflake()
-        file_rows = cleaned.where(F.col(config.FILE_SEQ) == seq)
+        file_rows = run.cleaned_by_file.where(F.col(config.FILE_SEQ) == seq)
         ok_file = run.ok_files().where(F.col("file_seq") == seq)
-        _merge_and_publish(
-            run, stored, snowflake.keyable(file_rows), ok_file, store, f"file {seq}", [seq]
-        )
+        publish_batch(store, base, snowflake.keyable(file_rows), ok_file, f"file {seq}", [seq])
     return len(pending)
 
 
 def file_counts(store: SnapshotStore) -> DataFrame:
-    """Per-file insert and update counts of every committed snapshot."""
-    parts = []
-    for row in store.commits().orderBy("seq").collect():
-        parts.append(
-            store.spark.read.parquet(f"{store.root}/{row['snapshot']}/upsert_counts")
-        )
-    if not parts:
-        return store.spark.createDataFrame(
-            [], "_file_seq INT, _source_file STRING, inserted BIGINT, updated BIGINT"
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Insert and update counts of every committed file."""
+    schema = "_file_seq INT, _source_file STRING, inserted BIGINT, updated BIGINT"
+    loads = store.commits().where(F.size("file_seqs") > 0).select("snapshot").collect()
+    if not loads:
+        return store.spark.createDataFrame([], schema)
+    return store.spark.read.schema(schema).parquet(*[f"{store.root}/{r['snapshot']}/upsert_counts" for r in loads])
 
 
 def load_files_one_at_a_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,8 +276,8 @@ def load_from_landing(
 
 def full_load_report(run: Run) -> DataFrame:
     """Merge the run's landed batch into its stored tables; report per file."""
-    tables = merge_all(run, run.stored.snowflake(), "full load")
-    counts = run.spark.read.parquet(f"{tables.root}/upsert_counts")
+    merge_all(run, run.stored.snowflake(), "full load")
+    counts = file_counts(run.store)
     raw_rows = quality.distinct_row_keys(run.raw).groupBy(F.col(config.FILE_SEQ).alias("file_seq")).agg(
         F.count("*").alias("raw_rows")
     )

@@ -1,13 +1,16 @@
 """A folder of snowflake snapshots with a commit log.
 
 Parquet has no ``MERGE``, and overwriting a table the same plan reads destroys
-it.  So every merge writes all eight tables into a new snapshot folder and
-only then appends one row to the commit log, an append-only Parquet table.
-Readers take the newest committed snapshot; a snapshot whose commit row was
-never written (a stopped or failed run) is invisible, and the previous
-snapshot stays intact.  The commit row also records which landed files the
-snapshot applied and their insert and update counts, which is what a
-restarted load reads to skip committed files.
+it.  So every merge writes into a new snapshot folder and only then appends one
+row to the commit log, an append-only Parquet table.  A snapshot whose commit
+row was never written (a stopped or failed run) is invisible, and the previous
+ones stay intact.  The commit row also records which landed files the snapshot
+applied, which is what a restarted load reads to skip committed files.
+
+A snapshot is either whole, with all rows of the eight tables, or holds only the
+rows that one batch changed.  Readers lay the changes committed since the last
+whole snapshot over it: per key, the newest row counts.  So a small batch costs
+what it changes, not what the store holds.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     IntegerType,
     LongType,
     StringType,
@@ -28,7 +32,9 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from crecer import config
+from crecer import config, schemas
+from crecer.operators.ordering import latest_per_key
+from crecer.operators.snowflake import upsert
 from crecer.sources.tables import Tables
 
 COMMIT_SCHEMA = StructType(
@@ -38,18 +44,44 @@ COMMIT_SCHEMA = StructType(
         StructField("label", StringType(), True),
         StructField("file_seqs", ArrayType(IntegerType()), True),
         StructField("committed_at", TimestampType(), True),
+        StructField("changes_only", BooleanType(), True),
     ]
 )
 
+_COMMIT = "_commit"  # number of the commit that wrote a changed row
 
-_UNREAD = object()
+
+class StoredTables(Tables):
+    """The tables of a whole snapshot with the changes committed after it."""
+
+    def __init__(self, spark: SparkSession, snapshot: str, changes: list[str]):
+        super().__init__(spark, snapshot, suffix="", typed=True)
+        self.changes = changes
+
+    def _changed(self, name: str) -> DataFrame:
+        schema = StructType([*schemas.STORED[name].fields, StructField(_COMMIT, LongType())])
+        return self.spark.read.schema(schema).parquet(*[f"{c}/{name}" for c in self.changes])
+
+    def read(self, name: str) -> DataFrame:
+        """The table as it stands: of each changed key, the row written last."""
+        whole = super().read(name)
+        if not self.changes or name not in schemas.STORED:
+            return whole
+        keys, changed = schemas.STORED_KEYS[name], self._changed(name)
+        return upsert(whole, latest_per_key(changed, keys, [_COMMIT]).drop(_COMMIT), keys, changed)
+
+    def keys(self, name: str) -> DataFrame:
+        """The keys the table holds, some of them more than once."""
+        keys = schemas.STORED_KEYS[name]
+        whole = super().read(name).select(*keys)
+        return whole.unionAll(self._changed(name).select(*keys)) if self.changes else whole
 
 
 class SnapshotStore:
     """Snapshots of the eight stored tables under ``root``.
 
     One writer at a time per store: the store reads the commit log once and
-    then keeps track of the head it commits itself.  A new store object (a
+    then keeps track of what it commits itself.  A new store object (a
     restarted load) reads the log again.
     """
 
@@ -57,7 +89,7 @@ class SnapshotStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.commit_log = f"{self.root}/_commits"
-        self._head = _UNREAD
+        self._current: list[tuple[int, str]] | None = None
 
     def commits(self) -> DataFrame:
         """All commit rows; empty when nothing was committed yet."""
@@ -68,12 +100,18 @@ class SnapshotStore:
                 return self.spark.createDataFrame([], COMMIT_SCHEMA)
             raise
 
+    def current(self) -> list[tuple[int, str]]:
+        """(seq, snapshot folder) of the last whole snapshot, then of the changes since."""
+        if self._current is None:
+            log = self.commits().select("seq", "snapshot", F.coalesce("changes_only", F.lit(False)).alias("changes_only"))
+            whole = log.where(~F.col("changes_only")).orderBy(F.desc("seq")).first()
+            since = [] if whole is None else log.where(F.col("seq") >= whole["seq"]).orderBy("seq").collect()
+            self._current = [(r["seq"], r["snapshot"]) for r in since]
+        return self._current
+
     def latest(self) -> tuple[int, str] | None:
         """(seq, snapshot folder) of the newest commit, or None."""
-        if self._head is _UNREAD:
-            row = self.commits().orderBy(F.desc("seq")).select("seq", "snapshot").first()
-            self._head = None if row is None else (row["seq"], row["snapshot"])
-        return self._head
+        return self.current()[-1] if self.current() else None
 
     def committed_file_seqs(self) -> DataFrame:
         """One row per landed file some committed snapshot applied."""
@@ -84,20 +122,21 @@ class SnapshotStore:
             .distinct()
         )
 
-    def tables(self, snapshot: str | None = None) -> Tables | None:
-        """The tables of a snapshot (default: the newest committed one)."""
-        if snapshot is None:
-            head = self.latest()
-            if head is None:
-                return None
-            snapshot = head[1]
-        return Tables(self.spark, f"{self.root}/{snapshot}", suffix="", typed=True)
+    def tables(self) -> StoredTables | None:
+        """The tables as last committed, or None before the first commit."""
+        return self._tables([snapshot for _, snapshot in self.current()])
+
+    def _tables(self, snapshots: list[str]) -> StoredTables | None:
+        folders = [f"{self.root}/{s}" for s in snapshots]
+        return StoredTables(self.spark, folders[0], folders[1:]) if folders else None
 
     def new_snapshot_dir(self) -> str:
         """Name of a folder for a snapshot about to be written."""
+        return f"snapshot-{self._next_seq():08d}-{uuid.uuid4().hex[:8]}"
+
+    def _next_seq(self) -> int:
         head = self.latest()
-        seq = 1 if head is None else head[0] + 1
-        return f"snapshot-{seq:08d}-{uuid.uuid4().hex[:8]}"
+        return 1 if head is None else head[0] + 1
 
     def write_all(self, snapshot: str, frames: dict[str, DataFrame], threads: int = 8) -> None:
         """Write several tables of one snapshot as concurrent Spark jobs.
@@ -110,21 +149,23 @@ class SnapshotStore:
             for f in futures:
                 f.result()
 
-    def write(self, snapshot: str, name: str, df: DataFrame) -> None:
-        df.write.mode("errorifexists").parquet(f"{self.root}/{snapshot}/{name}")
+    def write(self, snapshot: str, name: str, df: DataFrame) -> DataFrame:
+        """Write one table of a snapshot and return it read back."""
+        path = f"{self.root}/{snapshot}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
-    def commit(self, snapshot: str, label: str, file_seqs: list[int]) -> int:
+    def commit(self, snapshot: str, label: str, file_seqs: list[int], changes_only: bool = False) -> int:
         """Publish a fully written snapshot; returns its sequence number."""
-        head = self.latest()
-        seq = 1 if head is None else head[0] + 1
-        row = (seq, snapshot, label, [int(s) for s in file_seqs], dt.datetime.now(dt.timezone.utc))
+        seq = self._next_seq()
+        row = (seq, snapshot, label, [int(s) for s in file_seqs], dt.datetime.now(dt.timezone.utc), changes_only)
         (
             self.spark.createDataFrame([row], COMMIT_SCHEMA)
             .coalesce(1)
             .write.mode("append")
             .parquet(self.commit_log)
         )
-        self._head = (seq, snapshot)
+        self._current = [*(self.current() if changes_only else []), (seq, snapshot)]
         return seq
 
     def publish(
@@ -134,20 +175,27 @@ class SnapshotStore:
         file_seqs: list[int],
         extra: dict[str, DataFrame] | None = None,
         after_write=None,
+        changes_only: bool = False,
+        snapshot: str | None = None,
     ) -> str:
         """Write all tables of a new snapshot, then commit it.
 
-        ``frames`` must hold the eight snowflake tables; ``extra`` holds side
+        ``frames`` must hold the eight snowflake tables, whole or, with
+        ``changes_only``, one row for each key that changed; ``extra`` holds side
         tables (rejects, counts) written into the same snapshot folder.
-        ``after_write(snapshot)`` runs once every table is written and before
-        the commit, to derive more tables from the written ones.
+        ``after_write(snapshot, tables)`` runs once every table is written and
+        before the commit, to derive more tables from the new state.  ``snapshot``
+        names a folder from ``new_snapshot_dir`` that already holds side tables.
         """
         missing = [n for n in config.SNOWFLAKE_TABLES if n not in frames]
         if missing:
             raise ValueError(f"snapshot lacks tables: {missing}")
-        snapshot = self.new_snapshot_dir()
+        snapshot = snapshot or self.new_snapshot_dir()
+        if changes_only:
+            frames = {n: df.withColumn(_COMMIT, F.lit(self._next_seq()).cast("long")) for n, df in frames.items()}
         self.write_all(snapshot, {**frames, **(extra or {})})
         if after_write is not None:
-            after_write(snapshot)
-        self.commit(snapshot, label, file_seqs)
+            before = [s for _, s in self.current()] if changes_only else []
+            after_write(snapshot, self._tables([*before, snapshot]))
+        self.commit(snapshot, label, file_seqs, changes_only)
         return snapshot

@@ -3,8 +3,9 @@
 Workbook rows land as one Parquet file per workbook in a landing folder.  The
 file source reads whole files, oldest first, so every micro-batch holds whole
 workbooks in arrival order.  Each micro-batch is checked (file status),
-cleaned (per-file steps see only their file) and merged into the newest
-snapshot, and the new snapshot is committed with the files it applied.
+cleaned once (per-file steps see only their file) and merged into the newest
+tables; only the rows it changes are written, and committed with the files it
+applied.
 
 Restarts are exactly-once at the table level: Spark's checkpoint replays an
 unfinished micro-batch, and the sink skips files the commit log already
@@ -12,18 +13,21 @@ holds, so a batch that committed just before a stop is not applied twice,
 while one that stopped mid-write (never committed) is redone.
 
 A second stream keeps per-file value counts as streaming state and writes
-each micro-batch's updated file statuses under its batch id, so a replayed
-batch overwrites its own output instead of duplicating it.
+each micro-batch's updated file statuses under its batch id; of each file the
+newest status counts, so the output of a replayed batch does no harm.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crecer import config, schemas
 from crecer.operators import cleaning, cohorts, quality, snowflake
+from crecer.plans.load import publish_batch
 from crecer.sources.store import SnapshotStore
 from crecer.sources.tables import Tables
 
@@ -41,8 +45,9 @@ class SnowflakeMergeSink:
     """``foreachBatch`` sink: check, clean and merge each micro-batch's files.
 
     ``files`` is the workbook catalogue (headers), ``base`` the stored tables
-    before the stream started, ``store`` the snapshot folder.  With
-    ``with_cohort_counts`` every snapshot also gets its cohort counts.
+    before the stream started, ``store`` the snapshot folder.  Each snapshot also
+    holds the status of its files, their cleaned visits and the rejects; with
+    ``with_cohort_counts``, the cohort counts after it too.
     """
 
     def __init__(
@@ -61,11 +66,11 @@ class SnowflakeMergeSink:
         spark = batch.sparkSession
         rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self._apply(spark, rows, batch_id)
+            self._apply(rows, batch_id)
         finally:
             rows.unpersist()
 
-    def _apply(self, spark: SparkSession, rows: DataFrame, batch_id: int) -> None:
+    def _apply(self, rows: DataFrame, batch_id: int) -> None:
         seqs = {r[config.FILE_SEQ] for r in rows.select(config.FILE_SEQ).distinct().collect()}
         done = {r[config.FILE_SEQ] for r in self.store.committed_file_seqs().collect()}
         todo = sorted(seqs - done)
@@ -73,24 +78,18 @@ class SnowflakeMergeSink:
             return
         rows = rows.where(F.col(config.FILE_SEQ).isin(todo))
         catalogue = self.files.where(F.col("file_seq").isin(todo))
-        status = quality.ingest_status(catalogue, rows)
-        status_path = f"{self.store.root}/_status/batch={batch_id}"
-        status.write.mode("overwrite").parquet(status_path)
-        status = spark.read.parquet(status_path)
-        cleaned = cleaning.clean_visits(rows, status)
-        head = self.store.tables()
-        stored = self.base if head is None else head.snowflake()
-        keyed = snowflake.keyable(cleaned)
-        merged = snowflake.merge_snowflake(stored, keyed)
-        counts = snowflake.upsert_counts(
-            keyed, stored[config.MEASUREMENTS], status.where(F.col("status") == "ok")
+        snapshot = self.store.new_snapshot_dir()
+        status = self.store.write(snapshot, "ingest_status", quality.ingest_status(catalogue, rows))
+        cleaned = self.store.write(snapshot, "clean_visits", cleaning.clean_visits(rows, status))
+        publish_batch(
+            self.store, self.base, snowflake.keyable(cleaned), status.where(F.col("status") == "ok"),
+            f"stream batch {batch_id}", todo,
+            extra={"rejects": snowflake.reject_rows(cleaned)},
+            after_write=self._write_cohort_counts if self.with_cohort_counts else None,
+            snapshot=snapshot,
         )
-        extra = {"upsert_counts": counts, "rejects": snowflake.reject_rows(cleaned)}
-        after = self._write_cohort_counts if self.with_cohort_counts else None
-        self.store.publish(merged, f"stream batch {batch_id}", todo, extra=extra, after_write=after)
 
-    def _write_cohort_counts(self, snapshot: str) -> None:
-        tables = self.store.tables(snapshot)
+    def _write_cohort_counts(self, snapshot: str, tables: Tables) -> None:
         names = [n for n in config.SNOWFLAKE_TABLES if n != config.CENTRES]
         enriched = cohorts.enrich({n: tables.declared(n) for n in names})
         self.store.write(snapshot, "cohort_counts", cohorts.cohort_counts(enriched))
@@ -145,7 +144,7 @@ class FileStatusSink:
 
     def __call__(self, counts: DataFrame, batch_id: int) -> None:
         status = quality.status_from_counts(self.files, counts, how="inner")
-        status.write.mode("overwrite").parquet(f"{self.out_root}/batch={batch_id}")
+        status.write.parquet(f"{self.out_root}/batch={batch_id}/attempt={uuid.uuid4().hex}")
 
 
 def run_file_status_stream(

@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from compare import rows_of_spark
-from crecer.plans import load, report
 from crecer import config
 from crecer.operators import snowflake
-from crecer.plans import load
+from crecer.plans import load, report
 from crecer.plans.common import Run
 from crecer.sources.store import SnapshotStore
 
@@ -64,3 +65,30 @@ def test_reports_and_later_loads_continue_from_the_store(spark, sf_small, tmp_pa
 def test_counting_cohorts_builds_no_lists(spark, sf_small):
     for job in (report.cohort_count, report.avg_cohort_size, report.cohorts_by_level, report.top_levels, report.ranked_sexes):
         assert "collect_list" not in job(spark, sf_small)._jdf.queryExecution().toString()
+
+
+def test_a_later_file_stores_only_its_own_rows(spark, sf_small):
+    """Past a store's first commit, a file costs what it changes, and readers see everything."""
+    run = Run(spark, sf_small, "store-changes")
+    base = run.inputs.snowflake()
+    load.load_pending_files(run, run.store, base, max_files=3)
+    (_, whole), *later = run.store.current()
+    assert len(later) == 2
+    files = [r[0] for r in run.ok_files().orderBy("file_seq").select("file_seq").limit(3).collect()]
+    for (_, snapshot), seq in zip(later, files[1:], strict=True):
+        rows = snowflake.batch_tables(run.batch.where(F.col(config.FILE_SEQ) == seq))
+        for name in config.SNOWFLAKE_TABLES:
+            assert spark.read.parquet(f"{run.store.root}/{snapshot}/{name}").count() == rows[name].count()
+    merged = snowflake.merge_snowflake(base, run.batch.where(F.col(config.FILE_SEQ).isin(files)))
+    again = SnapshotStore(spark, run.store.root).tables()  # as a new process reads it
+    for name in config.SNOWFLAKE_TABLES:
+        assert rows_of_spark(again.stored(name)) == rows_of_spark(merged[name]), name
+
+
+def test_many_small_commits_are_folded_into_whole_tables(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(load, "MAX_CHANGES", 1)
+    run = Run(spark, sf_small, "store-fold")
+    load.load_pending_files(run, run.store, run.inputs.snowflake(), max_files=4)
+    kinds = [r["changes_only"] for r in run.store.commits().orderBy("seq").collect()]
+    assert kinds == [False, True, False, True]
+    assert len(run.store.current()) == 2
