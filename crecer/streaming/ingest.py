@@ -72,7 +72,8 @@ class SnowflakeMergeSink:
 
     def _apply(self, rows: DataFrame, batch_id: int) -> None:
         seqs = {r[config.FILE_SEQ] for r in rows.select(config.FILE_SEQ).distinct().collect()}
-        done = {r[config.FILE_SEQ] for r in self.store.committed_file_seqs().collect()}
+        applied = self.store.committed_file_seqs().where(F.col(config.FILE_SEQ).isin(list(seqs)))
+        done = {r[config.FILE_SEQ] for r in applied.collect()}
         todo = sorted(seqs - done)
         if not todo:
             return
