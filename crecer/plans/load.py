@@ -83,6 +83,9 @@ def merge_all(
         files, batch = files.where(F.col("file_seq").isin(seqs)), batch.where(F.col(config.FILE_SEQ).isin(seqs))
     merged = snowflake.merge_snowflake(stored, batch)
     counts = snowflake.upsert_counts(batch, stored[config.MEASUREMENTS], files)
+    if run.lasting:  # later loads tell by path and content which workbooks the store has
+        known = run.files.select(F.col("file_seq").alias(config.FILE_SEQ), "path", "content_sha256")
+        counts = counts.join(known, config.FILE_SEQ, "left")
     run.store.publish(merged, label, seqs, extra={"upsert_counts": counts})
     return run.store.tables()
 
@@ -200,15 +203,23 @@ def load_pending_files(
     return len(pending)
 
 
-def file_counts(store: SnapshotStore) -> DataFrame:
-    """Insert and update counts of every committed file."""
-    schema = "_file_seq INT, _source_file STRING, inserted BIGINT, updated BIGINT"
+def file_counts(
+    store: SnapshotStore, schema: str = "_file_seq INT, _source_file STRING, inserted BIGINT, updated BIGINT"
+) -> DataFrame:
+    """Insert and update counts of every committed file, or other columns written with them."""
     loads = store.commits().where(F.size("file_seqs") > 0).select("snapshot").collect()
     if not loads:
         return store.spark.createDataFrame([], schema)
     return store.spark.read.schema(schema).parquet(*[f"{store.root}/{r['snapshot']}/upsert_counts" for r in loads])
 
 
+def loaded_workbooks(store: SnapshotStore) -> DataFrame:
+    """``path, content_sha256, file_seq`` of each workbook as the store last loaded it."""
+    files = file_counts(store, "_file_seq INT, path STRING, content_sha256 STRING").where("path is not null")
+    newest = files.groupBy("path").agg(F.max(F.struct(config.FILE_SEQ, "content_sha256")).alias("newest"))
+    return newest.select("path", "newest.content_sha256", F.col(f"newest.{config.FILE_SEQ}").alias("file_seq"))
+
+
 def load_files_one_at_a_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files applied one by one in arrival order onto the stored snowflake."""
     run = Run(spark, data_dir, "load_files_one_at_a_time")
@@ -258,15 +269,23 @@ def load_from_landing(
     rows.  The catalogue, the landed rows and the per-file report are written
     to the run folder; the eight tables to a new snapshot.  Processing order
     is ``order`` (``rel_path`` under the root, ``file_seq``) when given, else
-    by folder, then file name; workbooks that ``order`` lacks come last.  The
-    tables are published in ``store``, where reports can read them.  There, a
-    file number that is already committed counts as loaded.
+    by folder, then file name; workbooks that ``order`` lacks come last.
+
+    The tables are published in ``store``, where reports and later loads read
+    them.  A workbook counts as loaded if the store last loaded its path with the
+    same content: it keeps its number and is reported with the counts of that
+    load.  New and changed workbooks are numbered after all committed files, in
+    processing order, so their rows are the newer ones.
     """
     run = Run(spark, stored_dir, "load_from_landing", store=store)
     root = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "", landing_root.rstrip("/"))
     pattern = "^" + re.escape(root) + "/[^/]+$"
     sheets = run.persist(workbooks.read_landing(spark, landing_root), "sheets")
-    files = run.persist(workbooks.catalogue(spark, landing_root, pattern, sheets, order), "workbook_files")
+    files = workbooks.catalogue(spark, landing_root, pattern, sheets, order)
+    last = run.store.committed_file_seqs().agg(F.max(config.FILE_SEQ)).first()[0]
+    if last is not None:
+        files = workbooks.number_after(files, loaded_workbooks(run.store), last)
+    files = run.persist(files, "workbook_files")
     landed = workbooks.land_sheet_rows(sheets, files.where(F.col("file_seq").isNotNull()))
     run.raw = run.persist(landed, "visit_rows")
     run.files = files

@@ -14,7 +14,9 @@ import io
 import zipfile
 
 from crecer import config
+from crecer.plans import load
 from crecer.sources import workbooks
+from crecer.sources.store import SnapshotStore
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 RNS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
@@ -136,3 +138,35 @@ def test_workbooks_missing_from_the_order_come_last(spark, tmp_path):
     order = spark.createDataFrame([("m/c.xlsx", 7)], "rel_path string, file_seq int")
     files = workbooks.catalogue(spark, str(tmp_path), f"^{tmp_path}/[^/]+$", sheets, order)
     assert {r["file_name"]: r["file_seq"] for r in files.collect()} == {"c.xlsx": 7, "a.xlsx": 8, "b.xlsx": 9}
+
+
+def _visit(child: str, weight: str) -> bytes:
+    """A workbook with one loadable visit, made up for the test."""
+    visit = dict.fromkeys(config.REQUIRED_COLUMNS, "1") | {
+        "PCTE_IDE": child, "PCTE_SEXO": "Mujer", "PCTE_FEC_NAC": "2022-01-10", "PCTE_ANIOS_EN_MESES": "12",
+        "PCTE_PESO": weight, "ATEMED_CIE10": "E43", "ATEMED_DES_CIE10": "Desnutrición severa",
+    }
+    line = lambda texts: "<row>" + "".join(f'<c t="inlineStr"><is><t>{t}</t></is></c>' for t in texts) + "</row>"
+    return _book(line(visit) + line(visit.values()), [], False)
+
+
+def test_later_loads_take_new_and_changed_workbooks(spark, sf_small, tmp_path):
+    place = str(tmp_path / "store")
+
+    def run(landing: str, **books: bytes) -> tuple[dict, dict]:
+        folder = tmp_path / landing / "m"
+        folder.mkdir(parents=True, exist_ok=True)
+        for name, data in books.items():
+            (folder / f"{name}.xlsx").write_bytes(data)
+        report = load.load_from_landing(spark, str(tmp_path / landing), sf_small, store=place).collect()
+        rows = SnapshotStore(spark, place).tables().stored(config.MEASUREMENTS).where("nino_id like 'new-%'").collect()
+        return {r["file_name"]: (r["inserted"], r["updated"]) for r in report}, {r["nino_id"]: r["peso"] for r in rows}
+
+    assert run("in", b=_visit("new-1", "7")) == ({"b.xlsx": (1, 0)}, {"new-1": 7.0})
+    # A name that sorts first holds newer rows; the old workbook is not applied again.
+    assert run("in", a=_visit("new-1", "8")) == ({"a.xlsx": (0, 1), "b.xlsx": (1, 0)}, {"new-1": 8.0})
+    # A folder without the old workbooks.
+    assert run("other", c=_visit("new-2", "9")) == ({"c.xlsx": (1, 0)}, {"new-1": 8.0, "new-2": 9.0})
+    # New content under an old name, then the first content again.
+    assert run("in", b=_visit("new-1", "6"))[1]["new-1"] == 6.0
+    assert run("in", b=_visit("new-1", "7"))[1]["new-1"] == 7.0
