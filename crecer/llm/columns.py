@@ -9,9 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from crecer.plans.common import write_table
 from crecer.session import ship_package
 
 ROWS = 64  # values that one call converts
+ROW_KEY = "_row_key"
+
+
+def with_row_keys(df: DataFrame, path: str) -> DataFrame:
+    """``df`` with a number of its own for each row in ``ROW_KEY``.
+
+    It is written at ``path`` and read back, so a recomputed task finds the same numbers.
+    """
+    return write_table(df.withColumn(ROW_KEY, F.monotonically_increasing_id()), path)
 
 
 def add_column(df: DataFrame, source: str, target: str, kind: str, convert: Callable[[list], list], keep: list[str] | None = None) -> DataFrame:

@@ -8,11 +8,11 @@ are mapped back to byte offsets of the original text.
 
 The automaton is sent to every executor, so a benchmark is taken in blocks of
 about ``BLOCK_BYTES`` of item text, each with an automaton of its own; hits of
-several blocks are joined per document.
+several blocks are joined per row.
 
 Null or wordless texts have no words and no hits; a null item id counts as an
-empty one.  Repeated items hit alike.  Of several blocks, rows with the same
-document id count as one document.
+empty one.  Repeated items hit alike.  Every row is judged by its own text,
+also where a document id is null or repeated.
 """
 
 from __future__ import annotations
@@ -24,8 +24,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crecer.llm.columns import add_column
+from crecer.llm.columns import ROW_KEY, add_column, with_row_keys
 from crecer.llm.words import WORD, words
+from crecer.session import new_run_dir
 
 WINDOW = 13
 BLOCK_BYTES = 2_000_000
@@ -111,17 +112,17 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, keep: list[str] | None
         tables.append(spark.sparkContext.broadcast([(r["item"], bytes(r["text"])) for r in own.collect()]))
     if blocks == 1:
         return _scan(docs, tables[0], keep)
-    parts = [_scan(docs, t, ["doc_id"]) for t in tables]
-    every = reduce(DataFrame.unionAll, parts).groupBy(F.col("doc_id").alias("found_id"))
-    found = every.agg(
+    kept = [c for c in (docs.columns if keep is None else keep) if c != "passages"]
+    rows = with_row_keys(docs.select(*dict.fromkeys([*kept, "text"])), f"{new_run_dir(spark, 'passages')}/documents")
+    parts = [_scan(rows, t, [ROW_KEY]) for t in tables]
+    found = reduce(DataFrame.unionAll, parts).groupBy(ROW_KEY).agg(
         F.struct(
             F.max("passages.n_words").alias("n_words"),
             _merge(F.array_sort(F.flatten(F.collect_list("passages.spans")))).alias("spans"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("passages.items")))).alias("items"),
         ).alias("passages")
     )
-    kept = docs.drop("passages") if keep is None else docs.select(*keep)
-    return kept.join(found, F.col("doc_id").eqNullSafe(F.col("found_id"))).drop("found_id")
+    return rows.select(ROW_KEY, *kept).join(found, ROW_KEY).drop(ROW_KEY)
 
 
 def hit_words() -> Column:

@@ -49,6 +49,17 @@ def test_same_as_comparing_windows(spark, table_folder):
     assert sorted((r["doc_id"], r["n"], len(r["items"])) for r in found) == [(w[0], w[2], w[3]) for w in want]
 
 
+def test_rows_are_judged_alone_at_every_benchmark_size(spark):
+    rows = [(None, "the answer is"), (None, "a b c d"), (1, "so the answer is"), (1, "e f"), (1, "e f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(5, "the answer is"), (6, "x y"), (7, "z")], "item_id long, text string")
+    for size in (1000, 8):
+        found = contamination.find_passages(docs, items, block_bytes=size)
+        found = found.select("doc_id", "text", "passages.n_words", contamination.hit_words().alias("n"))
+        want = [(i, t, len(t.split()), 3 if "answer" in t else 0) for i, t in rows]
+        assert sorted(map(tuple, found.collect()), key=str) == sorted(want, key=str)
+
+
 def test_spans_point_into_the_original_text(spark):
     text = 'Été: "The ANSWER, is" 42!'
     docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
