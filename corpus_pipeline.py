@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crecer.llm import bpe, contamination, jaccard, quality, secrets
+from crecer.llm.columns import ROW_KEY, with_row_keys
 from crecer.plans.common import write_table
 from crecer.session import new_run_dir
 
@@ -31,9 +32,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of similar ones; those without an id stay."""
-    others = jaccard.similar_documents(docs).where("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of similar documents: that with the smallest id, if any has one."""
+    target = new_run_dir(spark, "one-of-each")
+    rows = with_row_keys(docs, f"{target}/documents")
+    found = jaccard.similar_documents(rows.select(F.col(ROW_KEY).alias("doc_id"), "text")).where("n_links > 0")
+    found = found.select(F.col("doc_id").alias(ROW_KEY), "class_id").join(rows.select(ROW_KEY, "doc_id"), ROW_KEY)
+    found = write_table(found, f"{target}/groups")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW_KEY))[ROW_KEY]
+    kept = found.groupBy("class_id").agg(first.alias(ROW_KEY))
+    others = found.join(kept, ROW_KEY, "left_anti").select(ROW_KEY)
+    return rows.join(others, ROW_KEY, "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
