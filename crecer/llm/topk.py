@@ -15,11 +15,15 @@ Components are scaled by 1024 and rounded down.  Vectors that are null or empty,
 or hold a null, NaN or infinity, take no part, nor do rows without an id.  Only
 vectors of equal length are compared.  Rows that repeat an id are candidates
 each; a query asked by several rows is answered once, for the first of them.
-Scaled components are clamped to what keeps scores within 62 bits.
+
+Scores of usual vectors fit 62 bits.  Vectors with components so large that they
+might not are scored apart, with integers of any size, so ranks are always exact.
+Of a score that a bigint can't hold, the nearest bigint is returned.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 from collections.abc import Iterator
 
@@ -36,13 +40,27 @@ SCALE = 1024
 BINS = 2048
 BLOCK_BYTES = 4_000_000
 TILE = 1_000_000  # scores held at once
+FITS = b"\x80"  # sorts between the keys of scores below and above the bigint range
+KEY_BYTES = 264  # hold the inner product of any two vectors of doubles
+WINNERS = "query_id bigint, vec_id bigint, score bigint, beyond binary"
 
 
 def scaled(vectors: pa.ListArray, size: int) -> np.ndarray:
     """Integer vectors of one length, a row each."""
-    most = 2.0 ** (31 - math.ceil(math.log2(size) / 2)) - 1
-    values = np.asarray(vectors.flatten().cast(pa.float64())).reshape(-1, size)
-    return np.clip(np.floor(SCALE * values), -most, most)
+    return np.floor(SCALE * np.asarray(vectors.flatten().cast(pa.float64())).reshape(-1, size))
+
+
+def scaled_exactly(vectors: pa.ListArray, size: int) -> np.ndarray:
+    """The same as Python integers, for components of any size."""
+    values = vectors.flatten().cast(pa.float64()).to_pylist()
+    whole = [math.floor(x) * SCALE if abs(x) > 2.0**53 else math.floor(x * SCALE) for x in values]
+    return np.array(whole, object).reshape(-1, size)
+
+
+def _is_large() -> Column:
+    """Whether a vector's scores could need more than 62 bits."""
+    largest = F.array_max(F.transform("embedding", lambda x: F.abs(x))).cast("double")
+    return largest * SCALE + 1 > (2.0**31 - 2) / F.sqrt(F.size("embedding"))
 
 
 class Tiles:
@@ -100,6 +118,28 @@ def _winners(block: Broadcast, k: int):
     return run
 
 
+def _exact_winners(block: Broadcast, k: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, queries = block.value
+        best: list[list[tuple[int, int]]] = [[] for _ in ids]  # (-score, candidate)
+        step = max(1, TILE // 10 // len(ids))
+        for batch in batches:
+            for i in range(0, batch.num_rows, step):
+                part = batch.slice(i, step)
+                own = part.column(0).to_pylist()
+                scores = queries @ scaled_exactly(part.column(1), queries.shape[1]).T
+                for q, asked in enumerate(ids):
+                    new = [(-s, v) for s, v in zip(scores[q], own, strict=True) if v != asked]
+                    best[q] = heapq.nsmallest(k, best[q] + new)
+        rows = [(asked, v, -s) for asked, found in zip(ids, best, strict=True) for s, v in found]
+        least, most = -(2**63), 2**63 - 1
+        keys = [FITS if least <= s <= most else (s + 2 ** (8 * KEY_BYTES - 1)).to_bytes(KEY_BYTES, "big") for *_, s in rows]
+        columns = [[q for q, *_ in rows], [v for _, v, _ in rows], [min(max(s, least), most) for *_, s in rows]]
+        yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns), pa.array(keys, pa.binary())], ["query_id", "vec_id", "score", "beyond"])
+
+    return run
+
+
 def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's k best among all other rows.
 
@@ -110,21 +150,45 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     folder = new_run_dir(spark, "top-k")
     usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     good = vectors.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & usable)
-    good = good.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", is_query.alias("asks"))
-    lengths = good.where("asks").groupBy(F.size("embedding").alias("size")).count().collect()
-    answers = spark.createDataFrame([], "query_id bigint, vec_id bigint, score bigint")
-    for size, count in lengths:
+    good = good.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", is_query.alias("asks"), _is_large().alias("large"))
+    asking = F.count_if(F.col("asks") & ~F.col("large")), F.count_if(F.col("asks") & F.col("large"))
+    lengths = good.groupBy(F.size("embedding").alias("size")).agg(*asking, F.count_if("large")).collect()
+    answers = spark.createDataFrame([], WINNERS)
+    for size, count, large_count, n_large in lengths:
         same = good.where(F.size("embedding") == size)
-        blocks = -(-count * size * 8 // BLOCK_BYTES)
-        for i in range(blocks):
-            asked = same.where(F.col("asks") & (F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == i))
-            found = _answer(same.select("vec_id", "embedding"), asked.select("vec_id", "embedding"), size, k)
+        usual, large = same.where(~F.col("large")), same.where("large")
+        asked = usual.where("asks")
+        for i, block in enumerate(_blocks(asked, count, size)):
+            found = _answer(usual.select("vec_id", "embedding"), block, size, k)
             if found is not None:
                 answers = answers.unionAll(write_table(found, f"{folder}/{size}-{i}"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+            if found is not None and n_large:
+                answers = answers.unionAll(write_table(_answer_exactly(large, block, size, k), f"{folder}/{size}-{i}-large"))
+        if large_count:
+            others = large.where("asks").join(asked.select("vec_id"), "vec_id", "left_anti")
+            for i, block in enumerate(_blocks(others, large_count, size)):
+                answers = answers.unionAll(write_table(_answer_exactly(same, block, size, k), f"{folder}/{size}-large-{i}"))
+    order = Window.partitionBy("query_id").orderBy(F.desc("beyond"), F.desc("score"), "vec_id")
     return answers.select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def _blocks(asked: DataFrame, count: int, size: int) -> list[DataFrame]:
+    """The queries in blocks of about ``BLOCK_BYTES``."""
+    blocks = -(-count * size * 8 // BLOCK_BYTES)
+    return [asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == i).select("vec_id", "embedding") for i in range(blocks)]
+
+
+def _answer_exactly(vectors: DataFrame, asked: DataFrame, size: int, k: int) -> DataFrame:
+    """Local winners for one block of queries, scored with integers of any size."""
+    table = asked.toArrow()
+    if not table.num_rows:
+        return vectors.sparkSession.createDataFrame([], WINNERS)
+    ids, first = np.unique(table.column(0).to_numpy(), return_index=True)
+    queries = scaled_exactly(table.column(1).combine_chunks(), size)[first]
+    block = vectors.sparkSession.sparkContext.broadcast((ids.tolist(), queries))
+    return vectors.select("vec_id", "embedding").mapInArrow(_exact_winners(block, k), WINNERS)
+
+
 def _answer(vectors: DataFrame, asked: DataFrame, size: int, k: int) -> DataFrame | None:
     """Local winners for one block of queries; they hold all global ones."""
     context = vectors.sparkSession.sparkContext
@@ -134,8 +198,7 @@ def _answer(vectors: DataFrame, asked: DataFrame, size: int, k: int) -> DataFram
     ids, first = np.unique(table.column(0).to_numpy(), return_index=True)
     queries = scaled(table.column(1).combine_chunks(), size)[first]
     largest = vectors.select(F.max(F.array_max(F.transform("embedding", lambda x: F.abs(x)))).cast("double")).first()[0]
-    bound = 2.0 ** (31 - math.ceil(math.log2(size) / 2)) - 1
-    reach = int(min(largest * SCALE + 1, bound) * np.abs(queries).sum(axis=1).max()) + 1
+    reach = int((largest * SCALE + 1) * np.abs(queries).sum(axis=1).max()) + 1
     low = np.full(len(ids), -reach, np.int64)
     above, span = np.zeros(len(ids), np.int64), 2 * reach + 1
     order = Window.partitionBy("query").orderBy(F.desc("bin"))
@@ -154,7 +217,8 @@ def _answer(vectors: DataFrame, asked: DataFrame, size: int, k: int) -> DataFram
         low[query] += bins * width
         above[query] += more
         span = width
-    return vectors.mapInArrow(_winners(context.broadcast((ids, queries, low)), k), "query_id bigint, vec_id bigint, score bigint")
+    found = vectors.mapInArrow(_winners(context.broadcast((ids, queries, low)), k), "query_id bigint, vec_id bigint, score bigint")
+    return found.withColumn("beyond", F.lit(FITS))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,3 +44,13 @@ def test_odd_tables(spark):
     huge = spark.createDataFrame([(0, [3e38, 1.0], 0), (1, [3e38, 1.0], 0), (1, [3e38, 1.0], 0), (None, [1.0, 1.0], 0), (2, [], 0), (3, [1.0], 0)], SCHEMA)
     found = topk.top_k(huge, F.col("vec_id") == 0, 3).collect()
     assert [(r["rank"], r["vec_id"]) for r in found] == [(1, 1), (2, 1)]
+
+
+def test_large_components_are_not_cut(spark):
+    draw = random.Random(8)
+    sizes = [1.0] * 200 + [4e5, 6e5, 1e6, 1e12, 3e38] * 4
+    draw.shuffle(sizes)
+    rows = [(i, [spark_float(draw.uniform(-x, x)) for _ in range(5)]) for i, x in enumerate([1e6, *sizes])]
+    found = topk.top_k(spark.createDataFrame([(i, v, 0) for i, v in rows], SCHEMA), F.col("vec_id") % 100 == 0, 10)
+    want = [(q, n, i, min(max(s, -(2**63)), 2**63 - 1)) for q, n, i, s in expected(rows)]
+    assert sorted(map(tuple, found.collect())) == sorted(want)
