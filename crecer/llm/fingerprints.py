@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SAMPLES = 64
-COLUMNS = 4  # samples that one row computes; more make methods that Java no longer compiles
+COLUMNS = 8  # samples that one row computes; more make methods that Java no longer compiles
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 #: The least value of a text is above REACH / (number of its words) with a probability of
