@@ -9,12 +9,14 @@ and read again, so a lost executor costs no more than its own stage's work:
 - secrets: credentials in texts are masked;
 - encode: whole texts become token ids.
 
-A stage returns all columns of the documents; only the last adds its own.
+A stage returns all columns of the documents, whatever their names; only the last adds its own.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,12 +27,42 @@ from crecer.plans.common import write_table
 from crecer.session import new_run_dir
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+READ = ("doc_id", "text", "n_chars")  # columns that stages read; n_chars may be absent
+
+
+def keeps_columns(stage: Stage) -> Stage:
+    """``stage``, with all columns that it doesn't read under names that can't clash with its own.
+
+    A column that it adds gets underscores behind its name if the documents have one of that name.
+    """
+
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        names = {c if c in READ else f"_document_column_{i}": c for i, c in enumerate(docs.columns)}
+        result = stage(spark, docs.toDF(*names), folder)
+        taken = {c.lower() for c in docs.columns}
+        shown = []
+        for column in result.columns:
+            name = names.get(column)
+            if name is None:
+                name = column
+                while name.lower() in taken:
+                    name += "_"
+            shown.append(name)
+        return result.toDF(*shown)
+
+    return run
+
+
+@keeps_columns
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     net = quality.train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return quality.score_documents(docs, net).where(F.col("score") >= quality.THRESHOLD).select(*docs.columns)
 
 
+@keeps_columns
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One row of each group of similar documents: that with the smallest id, if any has one."""
     target = new_run_dir(spark, "one-of-each")
@@ -44,19 +76,25 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     return rows.join(others, ROW_KEY, "left_anti").select(*docs.columns)
 
 
+@keeps_columns
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without a notable share of benchmark passages."""
     found = contamination.find_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
     return found.where(~contamination.contaminated()).select(*docs.columns)
 
 
+@keeps_columns
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with the secrets in their texts masked."""
     found = secrets.with_secrets(docs, new_run_dir(spark, "secret-ledger"))
     masked = found.withColumn("text", secrets.masked())
-    return masked.withColumn("n_chars", F.when(F.size("secrets") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(*docs.columns)
+    if "n_chars" in docs.columns:
+        length = F.when(F.size("secrets") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
+        masked = masked.withColumn("n_chars", length)
+    return masked.select(*docs.columns)
 
 
+@keeps_columns
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every text, as packed 32-bit integers, with their number."""
     table = bpe.rank_table(spark, os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE))

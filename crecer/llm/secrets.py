@@ -3,7 +3,7 @@
 Every version of a text is a blob, named by the SHA-256 of its content.  The
 ledger holds which blob was scanned under which rule version, and what was
 found.  A scan takes only the pairs of blob and rule version that the ledger
-lacks, however many documents share the blob, and findings are joined back to
+lacks, once for up to ``COPIES`` documents that share the blob, and findings go to
 all of them.  New rules, or a raised rule version, scan old blobs again for
 just these rules.
 
@@ -19,9 +19,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crecer.operators.ordering import broadcast_if_small
 from crecer.plans.common import write_table
 from crecer.session import new_run_dir
 
@@ -50,30 +51,36 @@ MASK = "[SECRET]"
 
 SCANS = "blob string, rule string"
 FINDINGS = "blob string, kind string, rule string, start bigint, end bigint"
+SPANS = "array<struct<start: bigint, order: int, kind: string, end: bigint>>"
+COPIES = 10_000  # documents that share one copy of their text
+BLOB, PART, PARTS, TEXT, TODO, NO_TEXT = (f"_secrets_{name}" for name in ("blob", "part", "parts", "text", "todo", "no_text"))
 
 
 def blob_name(text: Column) -> Column:
     return F.sha2(F.coalesce(text, F.lit("")), 256)
 
 
-def _matches(rule: Rule) -> Column:
+def _matches(text: Column, rule: Rule, order: int) -> Column:
     """For each match of a rule: the characters before it since the last, its own and its value's."""
-    pattern = F.lit(rule.pattern)
-    whole, value = (F.regexp_extract_all("text", pattern, F.lit(group)) for group in (0, rule.value))
+    whole, value = (F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(group)) for group in (0, rule.value))
     found = F.transform(
-        F.arrays_zip(F.split("text", rule.pattern, -1), whole, value),
-        lambda match, i: F.struct(
-            F.lit(rule.kind).alias("kind"),
-            F.lit(rule.name).alias("rule"),
-            i.alias("place"),
-            F.length(match["0"]).alias("gap"),
-            F.length(match["1"]).alias("length"),
+        F.arrays_zip(F.split(text, rule.pattern, -1), whole, value),
+        lambda match: F.struct(
+            F.length(match["0"]).cast("long").alias("gap"),
+            F.length(match["1"]).cast("long").alias("length"),
             (F.length(match["2"]) >= rule.least).alias("counts"),
         ),
     )
     found = F.slice(found, 1, F.size(found) - 1)  # after the last match there is only text
-    wanted = F.array_contains("todo", rule.name) & F.col("text").rlike(rule.pattern)
-    return F.when(wanted, found).otherwise(F.array().cast("array<struct<kind:string,rule:string,place:int,gap:int,length:int,counts:boolean>>"))
+    span = lambda end, m: F.struct((end - m["length"]).alias("start"), F.lit(order).alias("order"), F.lit(rule.kind).alias("kind"), end.alias("end"))
+    none = F.array().cast(SPANS)
+
+    def place(done: Column, m: Column) -> Column:
+        end = done["at"] + m["gap"] + m["length"]
+        return F.struct(end.alias("at"), F.when(m["counts"], F.concat(done["spans"], F.array(span(end, m)))).otherwise(done["spans"]).alias("spans"))
+
+    start = F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans"))
+    return F.when(text.rlike(rule.pattern), F.aggregate(found, start, place, lambda done: done["spans"])).otherwise(none)
 
 
 def _ledger(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -84,48 +91,60 @@ def _ledger(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def scan(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """Bring the ledger up to date with ``docs.text`` and return its findings.
+def _known(spark: SparkSession, ledger: str, rules: tuple[Rule, ...]) -> DataFrame:
+    """Of each blob in the ledger, which rules it was scanned for, and what they found."""
+    names = [r.name for r in rules]
+    order = F.array_position(F.array(*(F.lit(n) for n in names)), F.col("rule")).cast("int")
+    wanted = F.col("rule").isin(names)
+    found = _ledger(spark, f"{ledger}/findings", FINDINGS).where(wanted).distinct()
+    found = found.groupBy("blob").agg(F.collect_list(F.struct("start", order.alias("order"), "kind", "end")).alias("old"))
+    done = _ledger(spark, f"{ledger}/scans", SCANS).where(wanted).groupBy("blob").agg(F.collect_set("rule").alias("done"))
+    return done.join(found, "blob", "left").select(F.col("blob").alias(BLOB), "done", F.coalesce("old", F.array().cast(SPANS)).alias("old"))
+
+
+def with_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, target: str = "secrets") -> DataFrame:
+    """``docs`` with a column ``target``: its text's findings by start, then as the rules are listed.
+
+    ``ledger`` is a folder that other scans may share; it may not exist yet.  It is brought up to date.
 
-    ``ledger`` is a folder that later scans may share; it may not exist yet.
-    Returns ``blob, kind, start, end``, one row per secret of a scanned blob.
+    Texts are shuffled once, a copy for each blob, and meet the other columns of their
+    documents there.  A blob of very many documents is dealt out in parts of about ``COPIES``.
     """
     spark = docs.sparkSession
+    folder = new_run_dir(spark, "secret-scan")
+    others = [c for c in docs.columns if c not in ("text", target)]
+    named = docs.withColumn(BLOB, blob_name(F.col("text")))
+    copies = named.groupBy(BLOB).count().where(F.col("count") > COPIES)
+    hot = write_table(copies.select(BLOB, F.ceil(F.col("count") / COPIES).alias(PARTS)), f"{folder}/frequent")
+    hot, parts = broadcast_if_small(hot), F.coalesce(PARTS, F.lit(1))
+    dealt = named.join(hot, BLOB, "left").withColumn(PART, F.pmod(F.xxhash64(F.lit(0), *others), parts))
+    known = _known(spark, ledger, rules).join(hot, BLOB, "left")
+    known = known.select(BLOB, F.explode(F.sequence(F.lit(0), parts - 1)).alias(PART), F.lit(None).cast("string").alias("text"), "done", "old")
+    texts = dealt.select(BLOB, PART, F.coalesce("text", F.lit("")).alias("text"))
+    texts = texts.withColumns({"done": F.lit(None).cast("array<string>"), "old": F.lit(None).cast(SPANS)}).unionAll(known)
+    texts = texts.groupBy(BLOB, PART).agg(F.max("text").alias("text"), F.max("done").alias("done"), F.max("old").alias("old"))
     names = F.array(*(F.lit(r.name) for r in rules))
-    done = _ledger(spark, f"{ledger}/scans", SCANS).groupBy("blob").agg(F.collect_set("rule").alias("done"))
-    texts = docs.select(blob_name(F.col("text")).alias("blob"), F.coalesce("text", F.lit("")).alias("text"))
-    blobs = texts.groupBy("blob").agg(F.first("text").alias("text")).join(done, "blob", "left")  # copies meet before the shuffle
     todo = F.array_except(names, F.coalesce("done", F.array().cast("array<string>")))
-    unseen = blobs.withColumn("todo", todo).where(F.size("todo") > 0)
-    scanned = write_table(
-        unseen.select("blob", "todo", F.concat(*(_matches(r) for r in rules)).alias("matches")),
-        new_run_dir(spark, "secret-scan"),
-    )
-    order = Window.partitionBy("blob", "rule").orderBy("place")
-    found = (
-        scanned.where(F.size("matches") > 0)
-        .select("blob", F.explode("matches").alias("m"))
-        .select("blob", "m.*")
-        .withColumn("end", F.sum(F.col("gap") + F.col("length")).over(order))
-        .where("counts")
-        .select("blob", "kind", "rule", (F.col("end") - F.col("length")).alias("start"), "end")
-    )
+    new = [F.when(~F.coalesce(F.array_contains("done", r.name), F.lit(False)), _matches(F.col("text"), r, i)).otherwise(F.array().cast(SPANS)) for i, r in enumerate(rules, 1)]
+    found = F.array_sort(F.concat(F.coalesce("old", F.array().cast(SPANS)), *new))
+    scanned = texts.where("text is not null").select(BLOB, PART, F.col("text").alias(TEXT), todo.alias(TODO), found.alias(target))
+    rows = dealt.select(*others, F.col("text").isNull().alias(NO_TEXT), BLOB, PART)
+    joined = write_table(rows.join(scanned, [BLOB, PART]), f"{folder}/documents")
+    fresh = joined.where(F.size(TODO) > 0).select(F.col(BLOB).alias("blob"), TODO, F.col(target).alias("found"))
+    spans = fresh.select("blob", TODO, F.explode("found").alias("s")).select("blob", "s.kind", F.get(names, F.col("s.order") - 1).alias("rule"), "s.start", "s.end", TODO)
     # Findings first: a scan counts as done only once they are written.
-    found.write.mode("append").parquet(f"{ledger}/findings")
-    scanned.select("blob", F.explode("todo").alias("rule")).write.mode("append").parquet(f"{ledger}/scans")
-    wanted = F.col("rule").isin([r.name for r in rules])
-    return _ledger(spark, f"{ledger}/findings", FINDINGS).where(wanted).select("blob", "kind", "start", "end").distinct()
+    spans.where(F.array_contains(TODO, F.col("rule"))).drop(TODO).distinct().write.mode("append").parquet(f"{ledger}/findings")
+    fresh.select("blob", F.explode(TODO).alias("rule")).distinct().write.mode("append").parquet(f"{ledger}/scans")
+    text = F.when(~F.col(NO_TEXT), F.col(TEXT)).alias("text")
+    return joined.select(*(text if c == "text" else c for c in docs.columns if c != target), target)
 
 
-def with_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``docs`` with a column ``secrets``: its text's findings by start, then as the rules are listed."""
-    order = F.array_position(F.array(*(F.lit(r.kind) for r in rules)), F.col("kind"))
-    span = F.struct("start", order.alias("order"), "kind", "end")
-    found = scan(docs, ledger, rules).groupBy("blob").agg(F.array_sort(F.collect_list(span)).alias("secrets"))
-    stored = write_table(found, new_run_dir(docs.sparkSession, "secrets"))  # its size is known, so it is broadcast only if small
-    kept = docs.drop("secrets").withColumn("secrets_blob", blob_name(F.col("text")))
-    joined = kept.join(stored, kept["secrets_blob"] == stored["blob"], "left").drop("secrets_blob", "blob")
-    return joined.withColumn("secrets", F.coalesce("secrets", F.array().cast(found.schema["secrets"].dataType)))
+def scan(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """Bring the ledger up to date with ``docs.text`` and return its findings:
+    ``blob, kind, start, end``, one row per secret of a scanned blob."""
+    with_secrets(docs.select("text"), ledger, rules)
+    wanted = F.col("rule").isin([r.name for r in rules])
+    return _ledger(docs.sparkSession, f"{ledger}/findings", FINDINGS).where(wanted).select("blob", "kind", "start", "end").distinct()
 
 
 def masked(text: str = "text", secrets: str = "secrets") -> Column:
@@ -142,11 +161,12 @@ def masked(text: str = "text", secrets: str = "secrets") -> Column:
     return F.when(F.size(secrets) == 0, F.col(text)).otherwise(F.aggregate(secrets, start, add, rest))
 
 
-def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Secrets of every document:
-    ``doc_id, n_assign, n_access, n_hex, base_sha256, spans``."""
+def secret_spans(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    """Secrets of every document: ``doc_id, n_assign, n_access, n_hex, base_sha256, spans``.
+
+    With the folder of a ``ledger`` that outlives the run, texts it knows are not scanned again."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    found = with_secrets(docs, new_run_dir(spark, "secret-ledger"))
+    found = with_secrets(docs, ledger or new_run_dir(spark, "secret-ledger"))
     listed = F.array_join(F.transform("secrets", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     kinds = F.transform("secrets", lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, r.kind))).cast("long").alias(f"n_{r.kind}") for r in RULES]
