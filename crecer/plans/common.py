@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from crecer import config
 from crecer.operators import cleaning, quality, snowflake
+from crecer.operators.ordering import broadcast_if_small
 from crecer.session import new_run_dir
 from crecer.sources.store import SnapshotStore
 from crecer.sources.tables import Tables
@@ -62,6 +63,12 @@ class Run:
     def persist(self, df: DataFrame, name: str) -> DataFrame:
         return write_table(df, self.path(name))
 
+    def skip_committed(self) -> None:
+        """Leave out the files that the store has committed, before anything is checked or cleaned."""
+        done = broadcast_if_small(self.persist(self.store.committed_file_seqs().distinct(), "committed_before"))
+        self.raw = self.raw.join(done, config.FILE_SEQ, "left_anti")
+        self.files = self.files.join(done, F.col("file_seq") == done[config.FILE_SEQ], "left_anti")
+
     @cached_property
     def raw(self) -> DataFrame:
         return self.inputs.raw_visits()

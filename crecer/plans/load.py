@@ -64,28 +64,34 @@ def _ok_file_seqs(run: Run) -> list[int]:
 
 
 def merge_all(
-    run: Run, stored: dict[str, DataFrame], label: str, max_files: int | None = None
+    run: Run, stored: dict[str, DataFrame], label: str, max_files: int | None = None, facts: DataFrame | None = None
 ) -> Tables:
     """Merge the landed files that the run's store has not committed yet into
     ``stored`` and publish one snapshot; with no such file nothing changes.
 
-    ``max_files`` takes only the first of them, in arrival order.
+    Only these files are checked and cleaned.  ``max_files`` takes only the first of
+    them, in arrival order.  ``facts`` (by file_seq) are kept with each file's counts.
     """
-    committed = run.store.committed_file_seqs()
-    pending = run.ok_files().join(committed, F.col("file_seq") == F.col(config.FILE_SEQ), "left_anti")
-    pending = pending.orderBy("file_seq")
-    seqs = [r["file_seq"] for r in (pending if max_files is None else pending.limit(max_files)).select("file_seq").collect()]
+    if run.lasting and facts is None:
+        run.skip_committed()
+    pending = run.ok_files().select("file_seq").orderBy("file_seq")
+    if max_files is not None:
+        pending = run.persist(pending.limit(max_files), "chosen_files")
+        run.raw = run.raw.join(F.broadcast(pending), F.col(config.FILE_SEQ) == F.col("file_seq"), "left_semi")
+    seqs = [r["file_seq"] for r in pending.collect()]
     if not seqs and run.store.latest() is not None:
         return run.store.tables()
     run.rejects  # written before anything is loaded
-    files, batch = run.ok_files(), run.batch
-    if max_files is not None or run.lasting:
-        files, batch = files.where(F.col("file_seq").isin(seqs)), batch.where(F.col(config.FILE_SEQ).isin(seqs))
-    merged = snowflake.merge_snowflake(stored, batch)
-    counts = snowflake.upsert_counts(batch, stored[config.MEASUREMENTS], files)
+    files = run.ok_files()
+    if max_files is not None:
+        files = files.join(F.broadcast(pending), "file_seq", "left_semi")
+    merged = snowflake.merge_snowflake(stored, run.batch)
+    counts = snowflake.upsert_counts(run.batch, stored[config.MEASUREMENTS], files)
     if run.lasting:  # later loads tell by path and content which workbooks the store has
-        known = run.files.select(F.col("file_seq").alias(config.FILE_SEQ), "path", "content_sha256")
+        known = run.files.select(F.col("file_seq").alias(config.FILE_SEQ), "path", "content_sha256", "sheet_names", "header")
         counts = counts.join(known, config.FILE_SEQ, "left")
+    if facts is not None:
+        counts = counts.join(facts.withColumnRenamed("file_seq", config.FILE_SEQ), config.FILE_SEQ, "left")
     run.store.publish(merged, label, seqs, extra={"upsert_counts": counts})
     return run.store.tables()
 
@@ -214,10 +220,11 @@ def file_counts(
 
 
 def loaded_workbooks(store: SnapshotStore) -> DataFrame:
-    """``path, content_sha256, file_seq`` of each workbook as the store last loaded it."""
-    files = file_counts(store, "_file_seq INT, path STRING, content_sha256 STRING").where("path is not null")
-    newest = files.groupBy("path").agg(F.max(F.struct(config.FILE_SEQ, "content_sha256")).alias("newest"))
-    return newest.select("path", "newest.content_sha256", F.col(f"newest.{config.FILE_SEQ}").alias("file_seq"))
+    """``path, file_seq, content_sha256, sheet_names, header`` of each workbook as the store last loaded it."""
+    schema = "_file_seq INT, path STRING, content_sha256 STRING, sheet_names ARRAY<STRING>, header ARRAY<STRING>"
+    files = file_counts(store, schema).where("path is not null")
+    newest = files.groupBy("path").agg(F.max(F.struct(config.FILE_SEQ, "content_sha256", "sheet_names", "header")).alias("newest"))
+    return newest.select("path", "newest.*").withColumnRenamed(config.FILE_SEQ, "file_seq")
 
 
 def load_files_one_at_a_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,8 +271,8 @@ def load_from_landing(
     """Load every workbook under the landing root into the stored snowflake.
 
     Landing folders are the folders directly under ``landing_root``; deeper
-    folders (backups) and other files are catalogued but not loaded.  Each
-    workbook is read once, in one task: its digest, sheet names, header and
+    folders (backups) and other files are catalogued but not loaded.  Each new or
+    changed workbook is decoded once, in one task: its digest, sheet names, header and
     rows.  The catalogue, the landed rows and the per-file report are written
     to the run folder; the eight tables to a new snapshot.  Processing order
     is ``order`` (``rel_path`` under the root, ``file_seq``) when given, else
@@ -280,11 +287,12 @@ def load_from_landing(
     run = Run(spark, stored_dir, "load_from_landing", store=store)
     root = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "", landing_root.rstrip("/"))
     pattern = "^" + re.escape(root) + "/[^/]+$"
-    sheets = run.persist(workbooks.read_landing(spark, landing_root), "sheets")
-    files = workbooks.catalogue(spark, landing_root, pattern, sheets, order)
     last = run.store.committed_file_seqs().agg(F.max(config.FILE_SEQ)).first()[0]
-    if last is not None:
-        files = workbooks.number_after(files, loaded_workbooks(run.store), last)
+    loaded = None if last is None else run.persist(loaded_workbooks(run.store), "loaded_before")
+    sheets = run.persist(workbooks.read_landing(spark, landing_root, loaded), "sheets")
+    files = workbooks.catalogue(spark, landing_root, pattern, sheets, order)
+    if loaded is not None:
+        files = workbooks.number_after(files, loaded, last)
     files = run.persist(files, "workbook_files")
     landed = workbooks.land_sheet_rows(sheets, files.where(F.col("file_seq").isNotNull()))
     run.raw = run.persist(landed, "visit_rows")
@@ -293,43 +301,43 @@ def load_from_landing(
     return full_load_report(run)
 
 
+FILE_FACTS = ["raw_rows", "deduped_rows", "cleaned_rows", "rejected_rows"]
+
+
+def file_facts(run: Run) -> DataFrame:
+    """Rows of each of the run's files as landed, deduplicated, cleaned and rejected."""
+    seq = F.col(config.FILE_SEQ).alias("file_seq")
+    visits = run.raw.groupBy(seq, config.CHILD_ID, config.BIRTH_DATE).count()
+    counted = [
+        quality.distinct_row_keys(run.raw).groupBy(seq),
+        visits.groupBy("file_seq"),
+        run.cleaned.groupBy(seq),
+        run.rejects.groupBy(seq),
+    ]
+    facts = run.files.select("file_seq").where("file_seq is not null")
+    for name, rows in zip(FILE_FACTS, counted, strict=True):
+        facts = facts.join(rows.agg(F.count("*").alias(name)), "file_seq", "left")
+    return facts
+
+
 def full_load_report(run: Run) -> DataFrame:
-    """Merge the run's landed batch into its stored tables; report per file."""
-    merge_all(run, run.stored.snowflake(), "full load")
-    counts = file_counts(run.store)
-    raw_rows = quality.distinct_row_keys(run.raw).groupBy(F.col(config.FILE_SEQ).alias("file_seq")).agg(
-        F.count("*").alias("raw_rows")
-    )
-    visits = run.raw.groupBy(F.col(config.FILE_SEQ).alias("file_seq"), config.CHILD_ID, config.BIRTH_DATE).count()
-    deduped = visits.groupBy("file_seq").agg(F.count("*").alias("deduped_rows"))
-    cleaned = run.cleaned.groupBy(F.col(config.FILE_SEQ).alias("file_seq")).agg(
-        F.count("*").alias("cleaned_rows")
-    )
-    rejected = run.rejects.groupBy(F.col(config.FILE_SEQ).alias("file_seq")).agg(
-        F.count("*").alias("rejected_rows")
-    )
-    ins = counts.select(F.col(config.FILE_SEQ).alias("file_seq"), "inserted", "updated")
-    report = (
-        run.status.select("path", "file_name", "file_seq", "status")
-        .join(raw_rows, "file_seq", "left")
-        .join(deduped, "file_seq", "left")
-        .join(cleaned, "file_seq", "left")
-        .join(rejected, "file_seq", "left")
-        .join(ins, "file_seq", "left")
-    )
-    ok = F.col("status") == "ok"
+    """Merge the run's landed batch into its stored tables; report per file.
 
-    def count(c: str) -> F.Column:
-        return F.when(ok, F.coalesce(F.col(c), F.lit(0))).otherwise(F.lit(0)).cast("bigint")
-
-    return report.select(
-        "path",
-        "file_name",
-        "status",
-        F.coalesce(F.col("raw_rows"), F.lit(0)).cast("bigint").alias("raw_rows"),
-        count("deduped_rows").alias("deduped_rows"),
-        count("cleaned_rows").alias("cleaned_rows"),
-        count("rejected_rows").alias("rejected_rows"),
-        count("inserted").alias("inserted"),
-        count("updated").alias("updated"),
-    )
+    Files that the store has already are reported as they were loaded then.
+    """
+    everything = run.files
+    if run.lasting:
+        run.skip_committed()
+    facts = run.persist(file_facts(run), "file_facts")
+    merge_all(run, run.stored.snowflake(), "full load", facts=facts)
+    changes = file_counts(run.store, "_file_seq INT, inserted BIGINT, updated BIGINT").withColumnRenamed(config.FILE_SEQ, "file_seq")
+    report = run.status.select("path", "file_name", "file_seq", "status").join(facts, "file_seq", "left").join(changes, "file_seq", "left")
+    if run.lasting:
+        schema = ", ".join(["_file_seq INT", *(f"{c} BIGINT" for c in (*FILE_FACTS, "inserted", "updated"))])
+        before = file_counts(run.store, schema).withColumnRenamed(config.FILE_SEQ, "file_seq")
+        new = run.files.select("path")
+        old = everything.where("file_seq is not null").join(new, "path", "left_anti")
+        report = report.unionByName(old.select("path", "file_name", "file_seq", F.lit("ok").alias("status")).join(before, "file_seq"))
+    ok = F.col("status") == "ok"
+    counts = [F.when(ok | F.lit(c == "raw_rows"), F.coalesce(c, F.lit(0))).otherwise(0).cast("bigint").alias(c) for c in (*FILE_FACTS, "inserted", "updated")]
+    return report.select("path", "file_name", "status", *counts)

@@ -170,3 +170,40 @@ def test_later_loads_take_new_and_changed_workbooks(spark, sf_small, tmp_path):
     # New content under an old name, then the first content again.
     assert run("in", b=_visit("new-1", "6"))[1]["new-1"] == 6.0
     assert run("in", b=_visit("new-1", "7"))[1]["new-1"] == 7.0
+
+
+def test_a_bad_cell_costs_only_itself(spark):
+    """The damage is made up: a day number beyond all dates, a broken number, a missing text, a broken style."""
+    head = "".join(f'<c t="inlineStr"><is><t>{c}</t></is></c>' for c in ("PCTE_IDE", "PCTE_FEC_NAC", "PCTE_PESO", "PCTE_SEXO"))
+    rows = (
+        f"<row>{head}</row>"
+        '<row><c><v>1</v></c><c s="1"><v>20240115</v></c><c><v>7,5 kg</v></c><c t="s"><v>99</v></c></row>'
+        '<row><c><v>2</v></c><c s="1"><v>-9e99</v></c><c s="x"><v>7</v></c><c t="s"><v>zero</v></c></row>'
+    )
+    found = [r for r in _read(spark, {"a.xlsx": _book(rows, ["Mujer"], False)}) if r["kind"] != "header"]
+    got = [(r["kind"], r["PCTE_IDE"], r["PCTE_FEC_NAC"], r["PCTE_PESO"], r["PCTE_SEXO"]) for r in found]
+    assert got == [("row", "1", "20240115", "7,5 kg", None), ("row", "2", "-9e99", "7", None)]
+
+
+def test_a_second_load_decodes_and_cleans_only_new_workbooks(spark, sf_small, tmp_path, monkeypatch):
+    runs = []
+
+    class Seen(load.Run):
+        def __init__(self, *args, **kwargs):
+            super().__init__(*args, **kwargs)
+            runs.append(self)
+
+    monkeypatch.setattr(load, "Run", Seen)
+    (tmp_path / "in" / "m").mkdir(parents=True)
+    reports = []
+    for name in "ba":
+        (tmp_path / "in" / "m" / f"{name}.xlsx").write_bytes(_visit(f"new-{name}", "7"))
+        report = load.load_from_landing(spark, str(tmp_path / "in"), sf_small, store=str(tmp_path / "store"))
+        reports.append({r["file_name"]: tuple(r)[2:] for r in report.collect()})
+    loaded = ("ok", 1, 1, 1, 0, 1, 0)
+    assert reports == [{"b.xlsx": loaded}, {"a.xlsx": loaded, "b.xlsx": loaded}]
+    decoded = [{r["path"][-6:] for r in spark.read.parquet(run.path("sheets")).collect()} for run in runs]
+    cleaned = [[r[config.CHILD_ID] for r in run.cleaned.collect()] for run in runs]
+    assert decoded == [{"b.xlsx"}, {"a.xlsx"}] and cleaned == [["new-b"], ["new-a"]]
+    headers = {r["file_name"]: len(r["header"]) for r in spark.read.parquet(runs[1].path("workbook_files")).collect()}
+    assert headers == dict.fromkeys(("a.xlsx", "b.xlsx"), len(config.REQUIRED_COLUMNS))
