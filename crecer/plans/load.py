@@ -118,7 +118,11 @@ def incremental_merge(
 
 
 def _merge_one_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    run = Run(spark, data_dir, f"merge_{name}")
+    return merged_table(Run(spark, data_dir, f"merge_{name}"), name)
+
+
+def merged_table(run: Run, name: str) -> DataFrame:
+    """One stored table with the landed batch merged into it."""
     table_schema = schemas.STORED[name]
     rows = snowflake.BATCH_ROWS[name](run.batch).select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in table_schema.fields]
