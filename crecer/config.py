@@ -125,8 +125,10 @@ COHORT_KEYS = [
 # A measurement with everything the report knows about it, in order.
 ENRICHED_COLUMNS = [
     "nino_id", "fecha", "peso", "talla", "diagnostico_id", "edad_meses", "imc_z", "centro_id",
-    *COHORT_KEYS[3:9], "sexo", "fecha_nacimiento_nino", "idintervalo", "nombre_intervalo_edad",
-    *COHORT_KEYS[:3], "INTERVALO_EDAD_GRUPO", "edad_meses_calculada",
+    "provincia_id", "nombre_provincia", "canton_id", "nombre_canton", "parroquia_id", "nombre_parroquia",
+    "sexo", "fecha_nacimiento_nino", "idintervalo", "nombre_intervalo_edad",
+    "idnivel", "simbolo_nivel_desnutricion", "descripcion_nivel_desnutricion",
+    "INTERVALO_EDAD_GRUPO", "edad_meses_calculada",
 ]
 DETAIL_FIELDS = ["nino_id", "fecha", "peso", "talla", "diagnostico_id", "edad_meses", "imc_z"]
 
