@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from crecer.llm import jaccard
 
 
@@ -43,6 +45,12 @@ def test_same_as_all_pairs(spark, table_folder):
         near = list(crowd)
         near[draw.randrange(200)] = word()
         texts.append(" ".join(near))
+    crowd = [word() for _ in range(200)]  # another one, in which not all documents are linked
+    for _ in range(300):
+        near = list(crowd)
+        for _ in range(draw.randrange(9)):
+            near[draw.randrange(200)] = word()
+        texts.append(" ".join(near))
     texts += [texts[20].upper()] * 5 + ["long " * 30_000 + word()]
     docs = list(enumerate(texts))
     draw.shuffle(docs)
@@ -62,3 +70,18 @@ def test_chains_form_one_group(spark, tmp_path):
     edges = [(i + 1, i) for i in range(40)] + [(100, 99), (101, 99), (99, 98)]
     found = jaccard.connected(spark.createDataFrame(edges, "doc_id long, group long"), str(tmp_path))
     assert {tuple(r) for r in found.collect()} == {(i, 0) for i in range(1, 41)} | {(99, 98), (100, 98), (101, 98)}
+
+
+def test_work_grows_with_the_group(spark, tmp_path):
+    """Close copies are sent to tasks a bounded number of times, however many there are."""
+    kind = "doc_id long, bucket long, n_bytes long, copies long"
+    for size in (600, 6000):
+        words = [f"w{i}" for i in range(200)]
+        docs = [(i, " ".join([*words[: i % 200], f"x{i}", *words[i % 200 + 1 :]]).encode()) for i in range(size)]
+        docs += [(size + i, f"other {i}".encode()) for i in range(3)]
+        texts = spark.createDataFrame(docs, "doc_id long, text binary")
+        members = spark.createDataFrame([(i, 16, len(t), 1) for i, t in docs], kind)
+        shared = members.groupBy("bucket").agg(F.count("*").alias("docs"), F.sum("n_bytes").alias("bytes"))
+        circles, work = jaccard.deal_work(texts, members, shared, str(tmp_path / str(size)))
+        assert circles.count() > 0.9 * size and circles.select("circle").distinct().count() == 1
+        assert work.selectExpr("sum(size(work))").first()[0] < 1.5 * size
