@@ -96,11 +96,12 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
-    large = rows.where(F.octet_length("payload") >= LEAST_BYTES)
-    firsts = large.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    stored = write_table(firsts.select("digest", "first"), f"{folder}/firsts")  # its size is known, so it is broadcast only if small
-    refers = F.when(F.col("first") != F.col("page_id"), F.col("first"))
-    planned = rows.join(stored, "digest", "left").select("page_id", "url", "payload", "digest", refers.alias("refers_to"))
+    large = rows.where(F.octet_length("payload") >= LEAST_BYTES).select("page_id", "digest")
+    firsts = large.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("copies")).where("copies > 1")
+    repeats = large.join(firsts, "digest").where("refers_to != page_id").select("page_id", "digest", "refers_to").distinct()
+    repeats = write_table(repeats, f"{folder}/repeats")  # its size is known, so it is broadcast only if small
+    # Joined by page as well, so that the payloads of a common page stay spread.
+    planned = rows.join(repeats, ["page_id", "digest"], "left").select("page_id", "url", "payload", "digest", "refers_to")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = _store(target)

@@ -69,6 +69,24 @@ def test_archives_round_trip(spark, table_folder):
         assert (r["record_type"], r["refers_to"]) == ("response" if refers is None else "revisit", refers)
 
 
+def test_common_page_stays_spread(spark, tmp_path):
+    """Without broadcasts, the copies of one page still go to many archives."""
+    rows = [(i, None, "common page " * 50 if i % 3 else f"page {i} " * 50) for i in range(3000)]
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        index = warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "web"))
+        common = hashlib.sha256(rows[1][2].encode()).hexdigest()
+        copies = [r["count"] for r in index.where(index.digest == common).groupBy("file").count().collect()]
+        assert sum(copies) == 2000 and max(copies) < 500
+        kinds = {r["page_id"]: r["refers_to"] for r in warc.read_records(index).collect()}
+        assert kinds == {i: 1 if i % 3 and i != 1 else None for i in range(3000)}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_selected_records_only(spark, tmp_path):
     rows = pages()
     index = warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "web"))
