@@ -102,10 +102,11 @@ def _known(spark: SparkSession, ledger: str, rules: tuple[Rule, ...]) -> DataFra
     return done.join(found, "blob", "left").select(F.col("blob").alias(BLOB), "done", F.coalesce("old", F.array().cast(SPANS)).alias("old"))
 
 
-def with_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, target: str = "secrets") -> DataFrame:
+def with_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, target: str = "secrets", keep: list[str] | None = None) -> DataFrame:
     """``docs`` with a column ``target``: its text's findings by start, then as the rules are listed.
 
     ``ledger`` is a folder that other scans may share; it may not exist yet.  It is brought up to date.
+    Only the columns in ``keep`` are returned with the findings, if given; texts not among them are not written.
 
     Texts are shuffled once, a copy for each blob, and meet the other columns of their
     documents there.  A blob of very many documents is dealt out in parts of about ``COPIES``.
@@ -128,21 +129,23 @@ def with_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES,
     new = [F.when(~F.coalesce(F.array_contains("done", r.name), F.lit(False)), _matches(F.col("text"), r, i)).otherwise(F.array().cast(SPANS)) for i, r in enumerate(rules, 1)]
     found = F.array_sort(F.concat(F.coalesce("old", F.array().cast(SPANS)), *new))
     scanned = texts.where("text is not null").select(BLOB, PART, F.col("text").alias(TEXT), todo.alias(TODO), found.alias(target))
-    rows = dealt.select(*others, F.col("text").isNull().alias(NO_TEXT), BLOB, PART)
-    joined = write_table(rows.join(scanned, [BLOB, PART]), f"{folder}/documents")
+    kept = [c for c in (docs.columns if keep is None else keep) if c != target]
+    rows = dealt.select(*(c for c in kept if c != "text"), F.col("text").isNull().alias(NO_TEXT), BLOB, PART)
+    joined = rows.join(scanned if "text" in kept else scanned.drop(TEXT), [BLOB, PART])
+    joined = write_table(joined, f"{folder}/documents")
     fresh = joined.where(F.size(TODO) > 0).select(F.col(BLOB).alias("blob"), TODO, F.col(target).alias("found"))
     spans = fresh.select("blob", TODO, F.explode("found").alias("s")).select("blob", "s.kind", F.get(names, F.col("s.order") - 1).alias("rule"), "s.start", "s.end", TODO)
     # Findings first: a scan counts as done only once they are written.
     spans.where(F.array_contains(TODO, F.col("rule"))).drop(TODO).distinct().write.mode("append").parquet(f"{ledger}/findings")
     fresh.select("blob", F.explode(TODO).alias("rule")).distinct().write.mode("append").parquet(f"{ledger}/scans")
     text = F.when(~F.col(NO_TEXT), F.col(TEXT)).alias("text")
-    return joined.select(*(text if c == "text" else c for c in docs.columns if c != target), target)
+    return joined.select(*(text if c == "text" else c for c in kept), target)
 
 
 def scan(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Bring the ledger up to date with ``docs.text`` and return its findings:
     ``blob, kind, start, end``, one row per secret of a scanned blob."""
-    with_secrets(docs.select("text"), ledger, rules)
+    with_secrets(docs.select("text"), ledger, rules, keep=[])
     wanted = F.col("rule").isin([r.name for r in rules])
     return _ledger(docs.sparkSession, f"{ledger}/findings", FINDINGS).where(wanted).select("blob", "kind", "start", "end").distinct()
 
@@ -166,7 +169,7 @@ def secret_spans(spark: SparkSession, folder: str, ledger: str | None = None) ->
 
     With the folder of a ``ledger`` that outlives the run, texts it knows are not scanned again."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    found = with_secrets(docs, ledger or new_run_dir(spark, "secret-ledger"))
+    found = with_secrets(docs, ledger or new_run_dir(spark, "secret-ledger"), keep=["doc_id"])
     listed = F.array_join(F.transform("secrets", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     kinds = F.transform("secrets", lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, r.kind))).cast("long").alias(f"n_{r.kind}") for r in RULES]
