@@ -148,7 +148,7 @@ def read_records(index: DataFrame) -> DataFrame:
             start, end = own[0]["offset"], own[-1]["offset"] + own[-1]["length"]
             data = source.read_at(end - start, start)
             for i in range(0, len(own), ROWS):
-                cut = (data[r["offset"] - start :][: r["length"]] for r in own[i : i + ROWS])
+                cut = (data[r["offset"] - start : r["offset"] - start + r["length"]] for r in own[i : i + ROWS])
                 yield pa.RecordBatch.from_pylist([parse(gzip.decompress(c)) for c in cut], RECORD)
 
     wanted = index.select("file", "offset", "length").withColumn("part", F.floor(F.col("offset") / (4 * READ_BYTES)))
