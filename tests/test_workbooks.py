@@ -13,6 +13,9 @@ import datetime as dt
 import io
 import zipfile
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 from crecer import config
 from crecer.plans import load
 from crecer.sources import workbooks
@@ -207,3 +210,14 @@ def test_a_second_load_decodes_and_cleans_only_new_workbooks(spark, sf_small, tm
     assert decoded == [{"b.xlsx"}, {"a.xlsx"}] and cleaned == [["new-b"], ["new-a"]]
     headers = {r["file_name"]: len(r["header"]) for r in spark.read.parquet(runs[1].path("workbook_files")).collect()}
     assert headers == dict.fromkeys(("a.xlsx", "b.xlsx"), len(config.REQUIRED_COLUMNS))
+
+
+def test_cells_are_sent_in_parts(spark):
+    """Made-up sheets, one of which ends in the middle of a row: of that one only the error is listed."""
+    body = "".join(f'<row r="{i}"><c r="B{i}"><v>{i}</v></c></row>' for i in range(1, workbooks.CHUNK_ROWS + 50))
+    good, bad = _book(body, [], False), _book(f"{body}<row><c>", [], False)
+    parts = list(workbooks._decode_cells(iter([pa.RecordBatch.from_pydict({"path": ["a.xlsx"], "content": [good]})])))
+    assert [p.num_rows for p in parts] == [workbooks.CHUNK_ROWS, 49]
+    files = spark.createDataFrame([("a.xlsx", good), ("b.xlsx", bad)], "path string, content binary")
+    got = workbooks.read_cells(files).groupBy("path", "column").agg(F.count("error"), F.count("text")).collect()
+    assert {tuple(r) for r in got} == {("a.xlsx", 2, 0, workbooks.CHUNK_ROWS + 49), ("b.xlsx", None, 1, 0)}
