@@ -75,3 +75,16 @@ def test_no_pairwise_joins(run):
     for df in frames:
         text = plan(df)
         assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
+
+
+def test_deduplication_shuffles_row_numbers_instead_of_rows(spark):
+    """Made-up rows, some landed twice, with numbers on both sides of a bitmap's end."""
+    rows = [(f, n, None if n % 5 == 0 else f"c{n % 7}", f"b{n % 3}", f"{f}-{n}") for f in (1, 2) for n in (2, 3, 9, 10, 32_767, 32_768, 32_769, 32_770, 65_536, 65_537)]
+    rows += rows[:4] + rows[-3:] * 2
+    df = spark.createDataFrame(rows, "_file_seq int, _row_seq long, PCTE_IDE string, PCTE_FEC_NAC string, text string")
+    last = {}
+    for r in sorted(rows, key=lambda r: r[:2]):
+        last[r[0], r[2], r[3]] = r
+    kept = ordering.dedup_keep_last(df)
+    assert sorted(tuple(r) for r in kept.collect()) == sorted(last.values(), key=lambda r: r[:2])
+    assert "bitmap_construct_agg" in kept._jdf.queryExecution().optimizedPlan().toString()
