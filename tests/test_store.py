@@ -92,3 +92,10 @@ def test_many_small_commits_are_folded_into_whole_tables(spark, sf_small, monkey
     kinds = [r["changes_only"] for r in run.store.commits().orderBy("seq").collect()]
     assert kinds == [False, True, False, True]
     assert len(run.store.current()) == 2
+
+
+def test_a_stopped_load_cleans_only_the_files_it_takes(spark, sf_small):
+    run = load.Run(spark, sf_small, "first_file")
+    assert load.load_pending_files(run, run.store, run.inputs.snowflake(), max_files=1) == 1
+    committed = {r[0] for r in run.store.committed_file_seqs().collect()}
+    assert {r[0] for r in run.cleaned.select("_file_seq").distinct().collect()} == committed
