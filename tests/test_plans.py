@@ -88,3 +88,11 @@ def test_deduplication_shuffles_row_numbers_instead_of_rows(spark):
     kept = ordering.dedup_keep_last(df)
     assert sorted(tuple(r) for r in kept.collect()) == sorted(last.values(), key=lambda r: r[:2])
     assert "bitmap_construct_agg" in kept._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_measurements_are_shuffled_without_place_names(run):
+    """Places are joined after the children, whose join may shuffle the measurements."""
+    enriched = cohorts.enrich(report_inputs(run))
+    joins = [line for line in enriched._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join LeftOuter" in line]
+    place, child = ([i for i, line in enumerate(joins) if key in line] for key in ("(in_parish#", "(nino_id#"))
+    assert len(place) == len(child) == 1 and place[0] < child[0]  # the outer join comes first
