@@ -99,3 +99,12 @@ def test_a_stopped_load_cleans_only_the_files_it_takes(spark, sf_small):
     assert load.load_pending_files(run, run.store, run.inputs.snowflake(), max_files=1) == 1
     committed = {r[0] for r in run.store.committed_file_seqs().collect()}
     assert {r[0] for r in run.cleaned.select("_file_seq").distinct().collect()} == committed
+
+
+def test_files_are_counted_in_one_pass(spark, sf_small, monkeypatch):
+    """The keys of the store are read once for all files of a load, not once for each."""
+    calls, count = [], snowflake.upsert_counts
+    monkeypatch.setattr(snowflake, "upsert_counts", lambda *args: calls.append(1) or count(*args))
+    run = Run(spark, sf_small, "store-counts")
+    assert load.load_pending_files(run, run.store, run.inputs.snowflake(), max_files=2) == 2
+    assert len(calls) == 1 and load.file_counts(run.store).count() == 2
